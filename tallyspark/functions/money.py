@@ -29,13 +29,19 @@ def exact_mean(total: Column, count: Column, scale: int = 2) -> Column:
 
     ``avg`` on decimals rounds to six places first, which can move a later
     two-place rounding by a cent. Dividing a decimal(30, scale) sum by the count
-    keeps at least eight places, enough for exact half-up rounding of any mean
-    over fewer than ten billion rows. ``scale`` is the scale of ``total``.
+    keeps at least ten places, enough for exact half-up rounding of a mean over
+    fewer than ten billion rows. ``scale`` is the scale of ``total``.
     """
-    return F.try_divide(total.cast(DecimalType(30, scale)), count.cast(DecimalType(20, 0)))
+    return F.try_divide(total.cast(DecimalType(28, scale)), count.cast(DecimalType(19, 0)))
+
+
+def ratio(numerator: Column, denominator: Column) -> Column:
+    """``numerator / denominator`` of money sums with fourteen decimal places; NULL when the
+    denominator is 0 or NULL."""
+    den = denominator.cast(DecimalType(24, 2))
+    return F.try_divide(numerator.cast(DecimalType(24, 2)), F.when(den != 0, den))
 
 
 def share_pct(part: Column, whole: Column, scale: int = 2, precision: int = 10) -> Column:
     """100 * part / whole rounded half away from zero; NULL when ``whole`` is 0."""
-    ratio = F.try_divide(part.cast(DecimalType(38, 2)) * F.lit(100), whole.cast(DecimalType(38, 2)))
-    return round_half_up(ratio, scale, precision)
+    return round_half_up(ratio(part.cast(DecimalType(22, 2)) * F.lit(100), whole), scale, precision)

@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from tallyspark.functions.money import exact_mean, round_half_up
 from tallyspark.functions.time import month_text
+from tallyspark.functions.reference_sql import mean_sql
 from tallyspark.operators.rollups import distinct_accounts
 
 
@@ -67,3 +68,33 @@ def loan_portfolio(accounts: DataFrame) -> DataFrame:
         F.col("active_loans").cast("long"),
         F.col("closed_loans").cast("long"),
     )
+
+
+# Reference SQL (DuckDB) over tables registered under their extract names.
+BALANCE_DISTRIBUTION_SQL = f"""
+SELECT account_type, account_status, count(*) AS num_accounts,
+       round(sum(balance), 2) AS total_balance,
+       {mean_sql('sum(balance)', 'count(balance)')} AS avg_balance,
+       round(min(balance), 2) AS min_balance, round(max(balance), 2) AS max_balance
+FROM (SELECT DISTINCT * FROM bank_accounts)
+GROUP BY account_type, account_status
+ORDER BY account_type NULLS FIRST, account_status NULLS FIRST
+"""
+
+ACCOUNT_GROWTH_SQL = """
+SELECT strftime(creation_date, '%Y-%m') AS month, account_type, count(*) AS new_accounts
+FROM (SELECT DISTINCT * FROM bank_accounts)
+GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
+"""
+
+LOAN_PORTFOLIO_SQL = f"""
+WITH loans AS (
+  SELECT *, CAST(interest_rate AS DECIMAL(9,4)) AS rate, CAST(term_months AS DECIMAL(9,4)) AS term
+  FROM (SELECT DISTINCT * FROM bank_accounts) WHERE account_type = 'Loan')
+SELECT count(*) AS num_loans, round(sum(loan_amount), 2) AS total_loan_book,
+       {mean_sql('sum(rate)', 'count(rate)', 4, 2)} AS avg_interest_rate,
+       {mean_sql('sum(term)', 'count(term)', 4, 1)} AS avg_term_months,
+       sum(CASE WHEN account_status = 'Active' THEN 1 ELSE 0 END) AS active_loans,
+       sum(CASE WHEN account_status = 'Inactive' THEN 1 ELSE 0 END) AS closed_loans
+FROM loans
+"""

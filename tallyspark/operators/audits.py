@@ -206,3 +206,122 @@ def classify_postings(txns: DataFrame, accounts: DataFrame, codes: DataFrame) ->
 def quarantine_invalid_txns(txns: DataFrame, accounts: DataFrame, codes: DataFrame) -> DataFrame:
     """Rejected postings with their first failing reason; repeats stay repeated."""
     return classify_postings(txns, accounts, codes).filter(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB) over tables registered under their extract names.
+AUDIT_PRIMARY_KEYS_SQL = """
+SELECT 'customer_profiles' AS table_name, 'primary_key:customer_id' AS rule,
+       count(*) - count(DISTINCT customer_id) AS violations FROM customer_profiles
+UNION ALL SELECT 'bank_accounts', 'primary_key:account_id', count(*) - count(DISTINCT account_id) FROM bank_accounts
+UNION ALL SELECT 'txn_codes', 'primary_key:transaction_code', count(*) - count(DISTINCT transaction_code)
+          FROM txn_codes
+UNION ALL SELECT 'account_txns', 'primary_key:transaction_id', count(*) - count(DISTINCT transaction_id)
+          FROM account_txns
+"""
+
+AUDIT_NOT_NULL_SQL = """
+SELECT 'customer_profiles' AS table_name, 'not_null:national_id' AS rule,
+       count(*) FILTER (WHERE national_id IS NULL) AS violations FROM customer_profiles
+UNION ALL SELECT 'customer_profiles', 'not_null:birth_date', count(*) FILTER (WHERE birth_date IS NULL)
+          FROM customer_profiles
+UNION ALL SELECT 'bank_accounts', 'not_null:customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM bank_accounts
+UNION ALL SELECT 'bank_accounts', 'not_null:account_type', count(*) FILTER (WHERE account_type IS NULL)
+          FROM bank_accounts
+UNION ALL SELECT 'bank_accounts', 'not_null:creation_date', count(*) FILTER (WHERE creation_date IS NULL)
+          FROM bank_accounts
+UNION ALL SELECT 'bank_accounts', 'not_null:account_status', count(*) FILTER (WHERE account_status IS NULL)
+          FROM bank_accounts
+UNION ALL SELECT 'bank_accounts', 'not_null:balance', count(*) FILTER (WHERE balance IS NULL) FROM bank_accounts
+UNION ALL SELECT 'txn_codes', 'not_null:label', count(*) FILTER (WHERE label IS NULL) FROM txn_codes
+UNION ALL SELECT 'account_txns', 'not_null:account_id', count(*) FILTER (WHERE account_id IS NULL) FROM account_txns
+UNION ALL SELECT 'account_txns', 'not_null:created_time', count(*) FILTER (WHERE created_time IS NULL)
+          FROM account_txns
+UNION ALL SELECT 'account_txns', 'not_null:transaction_type', count(*) FILTER (WHERE transaction_type IS NULL)
+          FROM account_txns
+UNION ALL SELECT 'account_txns', 'not_null:transaction_code', count(*) FILTER (WHERE transaction_code IS NULL)
+          FROM account_txns
+UNION ALL SELECT 'account_txns', 'not_null:amount', count(*) FILTER (WHERE amount IS NULL) FROM account_txns
+"""
+
+AUDIT_FOREIGN_KEYS_SQL = """
+SELECT 'bank_accounts' AS table_name, 'foreign_key:customer_id' AS rule, count(*) AS violations
+FROM bank_accounts a WHERE a.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM customer_profiles c WHERE c.customer_id = a.customer_id)
+UNION ALL
+SELECT 'account_txns', 'foreign_key:account_id', count(*)
+FROM account_txns t WHERE t.account_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM bank_accounts a WHERE a.account_id = t.account_id)
+UNION ALL
+SELECT 'account_txns', 'foreign_key:transaction_code', count(*)
+FROM account_txns t WHERE t.transaction_code IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM txn_codes c WHERE c.transaction_code = t.transaction_code)
+"""
+
+AUDIT_DOMAINS_SQL = """
+SELECT 'bank_accounts' AS table_name, 'domain:account_type' AS rule,
+       count(*) FILTER (WHERE account_type NOT IN ('Savings', 'Loan', 'FixedDeposit')) AS violations
+FROM bank_accounts
+UNION ALL SELECT 'bank_accounts', 'domain:account_status',
+       count(*) FILTER (WHERE account_status NOT IN ('Active', 'Inactive')) FROM bank_accounts
+UNION ALL SELECT 'bank_accounts', 'loan_only:loan_amount',
+       count(*) FILTER (WHERE loan_amount IS NOT NULL AND account_type IS DISTINCT FROM 'Loan') FROM bank_accounts
+UNION ALL SELECT 'bank_accounts', 'loan_only:term_months',
+       count(*) FILTER (WHERE term_months IS NOT NULL AND account_type IS DISTINCT FROM 'Loan') FROM bank_accounts
+UNION ALL SELECT 'bank_accounts', 'loan_only:interest_rate',
+       count(*) FILTER (WHERE interest_rate IS NOT NULL AND account_type IS DISTINCT FROM 'Loan') FROM bank_accounts
+UNION ALL SELECT 'txn_codes', 'domain:account_type',
+       count(*) FILTER (WHERE account_type NOT IN ('Savings', 'Loan', 'FixedDeposit')) FROM txn_codes
+UNION ALL SELECT 'txn_codes', 'domain:transaction_type',
+       count(*) FILTER (WHERE transaction_type NOT IN ('Credit', 'Debit')) FROM txn_codes
+UNION ALL SELECT 'account_txns', 'domain:transaction_type',
+       count(*) FILTER (WHERE transaction_type NOT IN ('Credit', 'Debit')) FROM account_txns
+UNION ALL SELECT 'account_txns', 'domain:channel',
+       count(*) FILTER (WHERE channel NOT IN ('ATM', 'Branch', 'MobileApp', 'OnlineBanking', 'InterbankPortal',
+                                              'System')) FROM account_txns
+"""
+
+AUDIT_CODE_CONSISTENCY_SQL = """
+WITH t AS (
+  SELECT t.*, c.transaction_type AS code_dir, c.channel AS code_channels, c.account_type AS code_acct
+  FROM account_txns t JOIN txn_codes c USING (transaction_code)),
+acct AS (SELECT DISTINCT account_id, account_type FROM bank_accounts)
+SELECT 'code_direction' AS rule,
+       count(*) FILTER (WHERE transaction_type IS NOT NULL AND code_dir IS NOT NULL AND transaction_type <> code_dir)
+         AS violations FROM t
+UNION ALL SELECT 'code_channel',
+       count(*) FILTER (WHERE channel IS NOT NULL AND code_channels IS NOT NULL
+                        AND NOT list_contains(list_transform(string_split(code_channels, ','), lambda x: trim(x)), channel))
+       FROM t
+UNION ALL SELECT 'code_account_type',
+       count(*) FILTER (WHERE a.account_type IS NOT NULL AND t.code_acct IS NOT NULL AND a.account_type <> t.code_acct)
+       FROM t JOIN acct a USING (account_id)
+"""
+
+AUDIT_TRANSFER_LINKS_SQL = """
+WITH links AS (SELECT DISTINCT transaction_id, linked_transaction_id FROM account_txns
+               WHERE linked_transaction_id IS NOT NULL)
+SELECT l.transaction_id, l.linked_transaction_id,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM account_txns t WHERE t.transaction_id = l.linked_transaction_id)
+              THEN 'missing'
+            WHEN NOT EXISTS (SELECT 1 FROM links b WHERE b.transaction_id = l.linked_transaction_id
+                                                     AND b.linked_transaction_id = l.transaction_id)
+              THEN 'not_mutual' END AS problem
+FROM links l
+WHERE problem IS NOT NULL
+"""
+
+QUARANTINE_INVALID_TXNS_SQL = """
+SELECT t.*,
+       CASE WHEN t.transaction_id IS NULL OR t.account_id IS NULL OR t.created_time IS NULL
+                 OR t.transaction_type IS NULL OR t.transaction_code IS NULL OR t.amount IS NULL
+              THEN 'null_required'
+            WHEN NOT EXISTS (SELECT 1 FROM bank_accounts a WHERE a.account_id = t.account_id) THEN 'unknown_account'
+            WHEN NOT EXISTS (SELECT 1 FROM txn_codes c WHERE c.transaction_code = t.transaction_code)
+              THEN 'unknown_code' END AS reason
+FROM account_txns t
+WHERE reason IS NOT NULL
+"""
+
+INTEGRITY_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({q})" for q in (AUDIT_PRIMARY_KEYS_SQL, AUDIT_NOT_NULL_SQL, AUDIT_FOREIGN_KEYS_SQL,
+                                     AUDIT_DOMAINS_SQL))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.money import exact_mean, money, round_half_up
 from tallyspark.functions.ranking import with_tiles
+from tallyspark.functions.reference_sql import mean_sql
 from tallyspark.functions.time import as_of_literal, whole_days_between, whole_years_between
 from tallyspark.operators.rollups import accounts_with_postings, customer_locations
 
@@ -245,3 +246,132 @@ def customer_tenure(c360: DataFrame, as_of=None) -> DataFrame:
         whole_days_between(first, ref).alias("tenure_days"),
         whole_years_between(first, ref).alias("tenure_years"),
     )
+
+
+# Reference SQL (DuckDB) over tables registered under their extract names, with
+# as_of 2025-01-01 00:00:00. The location pick matches customer_locations.
+_LOCATION_ORDER = ("struct_pack(a := city IS NULL, b := coalesce(city, ''), "
+                   "c := state IS NULL, d := coalesce(state, ''))")
+
+CUSTOMER_360_SQL = f"""
+WITH acct AS (SELECT DISTINCT * FROM bank_accounts),
+tx AS (
+  SELECT account_id, count(*) AS n,
+         sum(CASE WHEN transaction_type = 'Credit' THEN amount END) AS cr,
+         sum(CASE WHEN transaction_type = 'Debit' THEN amount END) AS db,
+         max(created_time) AS last_t
+  FROM account_txns GROUP BY account_id),
+per_cust AS (
+  SELECT a.customer_id, count(*) AS num_accounts, sum(a.balance) AS bal, min(a.creation_date) AS first_d,
+         sum(tx.n) AS n, sum(tx.cr) AS cr, sum(tx.db) AS db, max(tx.last_t) AS last_t
+  FROM acct a LEFT JOIN tx USING (account_id) GROUP BY a.customer_id),
+prof AS (
+  SELECT customer_id, arg_min(struct_pack(city := city, state := state), {_LOCATION_ORDER}) AS loc,
+         min(birth_date) AS birth
+  FROM customer_profiles GROUP BY customer_id)
+SELECT p.customer_id, p.loc.city AS city, p.loc.state AS state,
+       CAST(trunc(date_diff('second', CAST(p.birth AS TIMESTAMP), TIMESTAMP '2025-01-01 00:00:00')
+                  / 31557600.0) AS INTEGER) AS age,
+       coalesce(c.num_accounts, 0) AS num_accounts,
+       CAST(coalesce(c.bal, 0) AS DECIMAL(38,2)) AS total_balance,
+       c.first_d AS first_account_date,
+       coalesce(c.n, 0) AS lifetime_txn_count,
+       CAST(coalesce(c.cr, 0) AS DECIMAL(38,2)) AS lifetime_credits,
+       CAST(coalesce(c.db, 0) AS DECIMAL(38,2)) AS lifetime_debits,
+       c.last_t AS last_transaction_date
+FROM prof p LEFT JOIN per_cust c USING (customer_id)
+"""
+
+CUSTOMER_ACTIVITY_SQL = f"""
+WITH c360 AS ({CUSTOMER_360_SQL}),
+latest AS (SELECT max(created_time) AS m FROM account_txns),
+ranked AS (SELECT *, ntile(4) OVER (ORDER BY lifetime_txn_count, customer_id) AS q FROM c360),
+st AS (
+  SELECT customer_id, count(*) FILTER (WHERE account_status = 'Active') AS act,
+         count(*) FILTER (WHERE account_status = 'Inactive') AS inact
+  FROM (SELECT DISTINCT * FROM bank_accounts) GROUP BY customer_id)
+SELECT r.customer_id, r.last_transaction_date,
+       date_diff('microsecond', r.last_transaction_date, latest.m) // 86400000000 AS days_since_last_txn,
+       r.q AS freq_quartile, st.act AS active_accounts, st.inact AS inactive_accounts,
+       CASE WHEN r.last_transaction_date IS NULL THEN 'Never Active'
+            WHEN st.act = 0 THEN 'Inactive'
+            WHEN r.q = 1 AND st.inact > 0 THEN 'Dormant'
+            WHEN r.q = 1 THEN 'Low Engagement'
+            WHEN r.q IN (2, 3) THEN 'Moderate Engagement'
+            ELSE 'Active' END AS activity_segment
+FROM ranked r JOIN st USING (customer_id) CROSS JOIN latest
+WHERE r.num_accounts > 0
+"""
+
+CUSTOMER_VALUE_SEGMENT_SQL = f"""
+WITH c360 AS ({CUSTOMER_360_SQL})
+SELECT customer_id, total_balance,
+       CASE ntile(4) OVER (ORDER BY total_balance, customer_id)
+            WHEN 1 THEN 'Low Value' WHEN 2 THEN 'Medium-Low Value'
+            WHEN 3 THEN 'Medium-High Value' ELSE 'High Value' END AS value_segment
+FROM c360
+"""
+
+STRATEGIC_SEGMENTS_SQL = f"""
+WITH c360 AS ({CUSTOMER_360_SQL}),
+act AS ({CUSTOMER_ACTIVITY_SQL}),
+val AS ({CUSTOMER_VALUE_SEGMENT_SQL})
+SELECT a.customer_id, a.activity_segment, v.value_segment, c.lifetime_txn_count,
+       CASE WHEN a.activity_segment = 'Inactive' AND v.value_segment IN ('High Value', 'Medium-High Value')
+              THEN 'Win-Back Priority'
+            WHEN a.activity_segment = 'Active' AND v.value_segment = 'High Value' THEN 'VIP / Retain'
+            WHEN a.activity_segment = 'Active' AND v.value_segment IN ('Low Value', 'Medium-Low Value')
+              THEN 'Cross-Sell Opportunity'
+            WHEN a.activity_segment IN ('Dormant', 'Never Active') THEN 'Re-engagement Campaign'
+            ELSE 'Standard' END AS strategic_segment
+FROM act a JOIN val v USING (customer_id) JOIN c360 c USING (customer_id)
+"""
+
+GEOGRAPHIC_PERFORMANCE_SQL = f"""
+WITH acct AS (SELECT DISTINCT * FROM bank_accounts),
+tx AS (SELECT account_id, count(*) AS n, sum(amount) AS v FROM account_txns GROUP BY account_id),
+pc AS (
+  SELECT a.customer_id, count(*) AS na, sum(a.balance) AS bal, sum(tx.n) AS n, sum(tx.v) AS v
+  FROM acct a LEFT JOIN tx USING (account_id) GROUP BY a.customer_id),
+prof AS (SELECT customer_id, arg_min(state, {_LOCATION_ORDER}) AS state FROM customer_profiles GROUP BY customer_id)
+SELECT p.state, count(*) AS num_customers, sum(pc.na) AS num_accounts,
+       round(sum(pc.bal), 2) AS total_balance, sum(pc.n) AS txn_count, round(sum(pc.v), 2) AS txn_value
+FROM prof p JOIN pc USING (customer_id)
+GROUP BY p.state
+ORDER BY sum(pc.bal) DESC NULLS LAST, p.state NULLS FIRST
+"""
+
+AGE_BAND_BEHAVIOR_SQL = f"""
+WITH c360 AS ({CUSTOMER_360_SQL}),
+banded AS (
+  SELECT CASE WHEN age < 25 THEN 'Under 25' WHEN age BETWEEN 25 AND 34 THEN '25-34'
+              WHEN age BETWEEN 35 AND 44 THEN '35-44' WHEN age BETWEEN 45 AND 54 THEN '45-54'
+              WHEN age BETWEEN 55 AND 64 THEN '55-64' ELSE '65+' END AS age_band,
+         total_balance, lifetime_txn_count
+  FROM c360)
+SELECT age_band, count(*) AS num_customers,
+       {mean_sql('sum(total_balance)', 'count(*)')} AS avg_balance,
+       {mean_sql('sum(lifetime_txn_count)', 'count(*)', 0, 1)} AS avg_txn_count
+FROM banded GROUP BY age_band ORDER BY age_band
+"""
+
+TOP_CUSTOMERS_SQL = f"""
+WITH c360 AS ({CUSTOMER_360_SQL}),
+act AS ({CUSTOMER_ACTIVITY_SQL})
+SELECT c.customer_id, c.city, c.state, c.num_accounts, round(c.total_balance, 2) AS total_balance,
+       c.lifetime_txn_count, a.activity_segment
+FROM c360 c JOIN act a USING (customer_id)
+ORDER BY c.total_balance DESC, c.customer_id
+LIMIT 20
+"""
+
+CHURN_CANDIDATES_SQL = f"""
+WITH c360 AS ({CUSTOMER_360_SQL}),
+act AS ({CUSTOMER_ACTIVITY_SQL})
+SELECT c.customer_id, c.city, c.state, round(c.total_balance, 2) AS total_balance,
+       a.days_since_last_txn, a.activity_segment
+FROM c360 c JOIN act a USING (customer_id)
+WHERE a.activity_segment IN ('Inactive', 'Dormant')
+ORDER BY c.total_balance DESC, c.customer_id
+LIMIT 50
+"""

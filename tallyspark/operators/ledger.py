@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.money import exact_mean, money, round_half_up, share_pct
+from tallyspark.functions.money import exact_mean, money, ratio, round_half_up, share_pct
+from tallyspark.functions.reference_sql import mean_sql, ratio_sql
 from tallyspark.functions.time import month_text
 from tallyspark.operators.rollups import CREDIT, DEBIT
 from tallyspark.operators.transactions import credit_debit_ratio
@@ -214,7 +215,7 @@ def ledger_uniformity(ledger: DataFrame) -> DataFrame:
     summary = groups.groupBy("dimension").agg(
         F.count(F.lit(1)).alias("num_groups"), F.min("_value").alias("_min"), F.max("_value").alias("_max"))
     names = ledger.sparkSession.createDataFrame([(d,) for d in UNIFORMITY_DIMENSIONS], "dimension string")
-    spread = F.try_divide((F.col("_max") - F.col("_min")) * F.lit(100), F.when(F.col("_min") > 0, F.col("_min")))
+    spread = ratio((F.col("_max") - F.col("_min")) * F.lit(100), F.when(F.col("_min") > 0, F.col("_min")))
     return names.join(summary, "dimension", "left").select(
         "dimension",
         F.coalesce("num_groups", F.lit(0)).cast("long").alias("num_groups"),
@@ -222,3 +223,116 @@ def ledger_uniformity(ledger: DataFrame) -> DataFrame:
         money("_max").alias("max_value"),
         round_half_up(spread).alias("spread_pct"),
     )
+
+
+# Reference SQL (DuckDB) over the ledger registered as flat_ledger.
+LEDGER_SCOPE_SQL = """
+SELECT count(*) AS txn_count, min(transaction_date) AS first_date, max(transaction_date) AS last_date,
+       count(DISTINCT branch) AS num_branches, count(DISTINCT bank) AS num_banks,
+       count(DISTINCT payment_method) AS num_payment_methods
+FROM flat_ledger
+"""
+
+LEDGER_REPEAT_CHECK_SQL = """
+WITH k AS (
+  SELECT 'customer_id' AS key_name, customer_id AS key FROM flat_ledger
+  UNION ALL SELECT 'account_number', CAST(account_number AS VARCHAR) FROM flat_ledger),
+per_key AS (SELECT key_name, key, count(*) AS n FROM k GROUP BY key_name, key)
+SELECT key_name, sum(n) AS num_rows, count(key) AS distinct_keys,
+       count(*) FILTER (WHERE key IS NOT NULL AND n > 1) AS repeated_keys
+FROM per_key GROUP BY key_name
+"""
+
+LEDGER_OVERVIEW_SQL = f"""
+SELECT count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(38,2)) AS txn_value,
+       {mean_sql('sum(amount)', 'count(*)')} AS avg_txn_value,
+       {mean_sql('count(*)', "count(DISTINCT strftime(transaction_date, '%Y-%m'))", 0, 2)} AS avg_monthly_txns,
+       count(*) FILTER (WHERE transaction_type = 'Credit') AS credit_count,
+       count(*) FILTER (WHERE transaction_type = 'Debit') AS debit_count
+FROM flat_ledger
+"""
+
+LEDGER_MONTHLY_RATIO_SQL = f"""
+WITH m AS (
+  SELECT strftime(transaction_date, '%Y-%m') AS month,
+         count(*) FILTER (WHERE transaction_type = 'Credit') AS credit_count,
+         count(*) FILTER (WHERE transaction_type = 'Debit') AS debit_count,
+         coalesce(sum(amount) FILTER (WHERE transaction_type = 'Credit'), 0) AS cr,
+         coalesce(sum(amount) FILTER (WHERE transaction_type = 'Debit'), 0) AS db
+  FROM flat_ledger GROUP BY 1)
+SELECT month, credit_count, debit_count, CAST(cr AS DECIMAL(38,2)) AS credit_value,
+       CAST(db AS DECIMAL(38,2)) AS debit_value, {ratio_sql('cr', 'db')} AS credit_debit_ratio
+FROM m ORDER BY month NULLS FIRST
+"""
+
+LEDGER_BRANCH_PERFORMANCE_SQL = """
+SELECT branch, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(38,2)) AS txn_value
+FROM flat_ledger GROUP BY branch ORDER BY sum(amount) DESC NULLS LAST, branch NULLS FIRST
+"""
+
+LEDGER_BANK_SHARE_SQL = f"""
+WITH g AS (SELECT bank, count(*) AS n, sum(amount) AS v FROM flat_ledger GROUP BY bank),
+t AS (SELECT sum(n) AS all_n FROM g)
+SELECT bank, n AS txn_count, CAST(v AS DECIMAL(38,2)) AS txn_value,
+       {ratio_sql('CAST(n AS DECIMAL(38,2)) * 100', 'CAST(all_n AS DECIMAL(38,2))')} AS pct_of_txns
+FROM g CROSS JOIN t ORDER BY n DESC, bank NULLS FIRST
+"""
+
+LEDGER_PAYMENT_MIX_SQL = f"""
+WITH g AS (SELECT payment_method, count(*) AS n, sum(amount) AS v FROM flat_ledger GROUP BY payment_method),
+t AS (SELECT sum(v) AS all_v FROM g)
+SELECT payment_method, n AS txn_count, CAST(v AS DECIMAL(38,2)) AS txn_value,
+       {ratio_sql('v * 100', 'all_v')} AS pct_of_value
+FROM g CROSS JOIN t ORDER BY v DESC NULLS LAST, payment_method NULLS FIRST
+"""
+
+LEDGER_CATEGORY_VALUE_SQL = """
+WITH g AS (SELECT category, transaction_type, count(*) AS n, sum(amount) AS v
+           FROM flat_ledger GROUP BY category, transaction_type)
+SELECT category, transaction_type, n AS txn_count, CAST(v AS DECIMAL(38,2)) AS txn_value,
+       CAST(sum(v) OVER (PARTITION BY category) AS DECIMAL(38,2)) AS category_value
+FROM g ORDER BY category_value DESC NULLS LAST, category NULLS FIRST, transaction_type NULLS FIRST
+"""
+
+LEDGER_DIRECTION_CONFLICTS_SQL = """
+SELECT category, count(*) FILTER (WHERE transaction_type = 'Credit') AS credit_count,
+       count(*) FILTER (WHERE transaction_type = 'Debit') AS debit_count
+FROM flat_ledger GROUP BY category
+HAVING credit_count > 0 AND debit_count > 0
+ORDER BY category NULLS FIRST
+"""
+
+LEDGER_WEEKDAY_ACTIVITY_SQL = """
+SELECT CAST(isodow(transaction_date) AS INTEGER) AS weekday_num, dayname(any_value(transaction_date)) AS weekday,
+       count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(38,2)) AS txn_value
+FROM flat_ledger WHERE transaction_date IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+LEDGER_SIZE_BANDS_SQL = f"""
+WITH b AS (
+  SELECT CASE WHEN amount < 500 THEN 0 WHEN amount < 2500 THEN 1 WHEN amount < 5000 THEN 2 ELSE 3 END AS o,
+         amount FROM flat_ledger WHERE amount IS NOT NULL),
+g AS (SELECT o, count(*) AS n, sum(amount) AS v FROM b GROUP BY o),
+t AS (SELECT sum(amount) AS all_v FROM flat_ledger)
+SELECT CASE o WHEN 0 THEN 'Under 500' WHEN 1 THEN '500-2499' WHEN 2 THEN '2500-4999' ELSE '5000+' END AS size_band,
+       n AS txn_count, CAST(v AS DECIMAL(38,2)) AS txn_value, {ratio_sql('v * 100', 'all_v')} AS pct_of_value
+FROM g CROSS JOIN t ORDER BY o
+"""
+
+LEDGER_LARGEST_TRANSACTIONS_SQL = """
+SELECT transaction_id, customer_id, account_number, transaction_date, transaction_type, amount,
+       category, branch, bank, payment_method
+FROM flat_ledger ORDER BY amount DESC NULLS LAST, transaction_id NULLS FIRST LIMIT 20
+"""
+
+LEDGER_UNIFORMITY_SQL = f"""
+WITH g AS (
+  SELECT 'branch' AS dimension, branch AS value, sum(amount) AS v FROM flat_ledger GROUP BY branch
+  UNION ALL SELECT 'bank', bank, sum(amount) FROM flat_ledger GROUP BY bank
+  UNION ALL SELECT 'payment_method', payment_method, sum(amount) FROM flat_ledger GROUP BY payment_method),
+s AS (SELECT dimension, count(*) AS num_groups, min(v) AS mn, max(v) AS mx FROM g GROUP BY dimension)
+SELECT dimension, num_groups, CAST(mn AS DECIMAL(38,2)) AS min_value, CAST(mx AS DECIMAL(38,2)) AS max_value,
+       CASE WHEN mn > 0 THEN {ratio_sql('(mx - mn) * 100', 'mn')} END AS spread_pct
+FROM s
+"""

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.money import exact_mean, money, round_half_up, share_pct
+from tallyspark.functions.money import exact_mean, money, ratio, round_half_up, share_pct
 from tallyspark.functions.time import month_text
+from tallyspark.functions.reference_sql import mean_sql, ratio_sql
 from tallyspark.operators.rollups import credit_amount, debit_amount, distinct_accounts
 
 
@@ -38,7 +39,7 @@ def monthly_trend(txns: DataFrame) -> DataFrame:
 
 def credit_debit_ratio(credit: F.Column, debit: F.Column) -> F.Column:
     """Credit over debit value, rounded to 2 places; NULL when debits total 0."""
-    return round_half_up(F.try_divide(credit, F.when(debit != 0, debit)))
+    return round_half_up(ratio(credit, debit))
 
 
 def monthly_credit_debit_ratio(txns: DataFrame) -> DataFrame:
@@ -134,3 +135,62 @@ def txn_code_channels(codes: DataFrame) -> DataFrame:
     cols = ["transaction_code", "channel", F.col("position").cast("int").alias("position"),
             "label", "account_type", "transaction_type"]
     return firsts.select(*cols).unionByName(listless.select(*cols))
+
+
+# Reference SQL (DuckDB) over tables registered under their extract names.
+MONTHLY_TREND_SQL = """
+SELECT strftime(created_time, '%Y-%m') AS month, count(*) AS txn_count,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS txn_value,
+       CAST(coalesce(sum(CASE WHEN transaction_type = 'Credit' THEN amount END), 0) AS DECIMAL(38,2)) AS credit_value,
+       CAST(coalesce(sum(CASE WHEN transaction_type = 'Debit' THEN amount END), 0) AS DECIMAL(38,2)) AS debit_value
+FROM account_txns GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+MONTHLY_CREDIT_DEBIT_RATIO_SQL = f"""
+WITH m AS (
+  SELECT strftime(created_time, '%Y-%m') AS month,
+         coalesce(sum(CASE WHEN transaction_type = 'Credit' THEN amount END), 0) AS cr,
+         coalesce(sum(CASE WHEN transaction_type = 'Debit' THEN amount END), 0) AS db
+  FROM account_txns GROUP BY 1)
+SELECT month, round(cr, 2) AS credit_value, round(db, 2) AS debit_value,
+       {ratio_sql('cr', 'db')} AS credit_debit_ratio
+FROM m ORDER BY month NULLS FIRST
+"""
+
+CHANNEL_PERFORMANCE_SQL = f"""
+WITH acct AS (SELECT DISTINCT account_id, customer_id FROM bank_accounts)
+SELECT t.channel, count(*) AS txn_count, CAST(sum(t.amount) AS DECIMAL(38,2)) AS txn_value,
+       count(DISTINCT a.customer_id) AS unique_customers,
+       {mean_sql('sum(t.amount)', 'count(t.amount)')} AS avg_txn_value
+FROM account_txns t JOIN acct a USING (account_id)
+GROUP BY t.channel
+ORDER BY sum(t.amount) DESC NULLS LAST, t.channel NULLS FIRST
+"""
+
+TRANSACTION_CODE_BREAKDOWN_SQL = f"""
+WITH total AS (SELECT count(*) AS n FROM account_txns)
+SELECT c.label, t.transaction_type, count(*) AS txn_count, CAST(sum(t.amount) AS DECIMAL(38,2)) AS txn_value,
+       {ratio_sql('CAST(count(*) AS DECIMAL(38,2)) * 100', 'CAST(any_value(total.n) AS DECIMAL(38,2))')}
+         AS pct_of_total_txns
+FROM account_txns t JOIN txn_codes c USING (transaction_code) CROSS JOIN total
+GROUP BY c.label, t.transaction_type
+ORDER BY sum(t.amount) DESC NULLS LAST, c.label NULLS FIRST, t.transaction_type NULLS FIRST
+"""
+
+TXN_CODE_CHANNELS_SQL = """
+WITH items AS (
+  SELECT transaction_code, label, account_type, transaction_type,
+         trim(unnest(string_split(channel, ','))) AS channel,
+         generate_subscripts(string_split(channel, ','), 1) - 1 AS position
+  FROM txn_codes WHERE channel IS NOT NULL),
+kept AS (SELECT * FROM items WHERE channel <> ''),
+firsts AS (
+  SELECT transaction_code, channel, CAST(min(position) AS INTEGER) AS position,
+         any_value(label) AS label, any_value(account_type) AS account_type,
+         any_value(transaction_type) AS transaction_type
+  FROM kept GROUP BY transaction_code, channel)
+SELECT * FROM firsts
+UNION ALL
+SELECT transaction_code, NULL, NULL, label, account_type, transaction_type FROM txn_codes
+WHERE transaction_code NOT IN (SELECT transaction_code FROM kept)
+"""
