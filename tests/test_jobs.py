@@ -87,3 +87,27 @@ def test_approx_value_segments_agree_away_from_boundaries(spark, sf001):
             assert g["value_segment"] == r["value_segment"], r
     by_balance = got.groupBy("total_balance").agg(F.count_distinct("value_segment").alias("k"))
     assert by_balance.filter("k > 1").count() == 0
+
+
+def test_segmentation_run_stores_four_consistent_tables(spark, sf001):
+    from tallyspark.plans import packs
+    out = tempfile.mkdtemp(prefix="segments-")
+    assert_same_rows(packs.run_segmentation_run(spark, sf001, out), sf001, C.STRATEGIC_SEGMENTS_SQL)
+    for name, sql in (("customer_360", C.CUSTOMER_360_SQL), ("customer_activity", C.CUSTOMER_ACTIVITY_SQL),
+                      ("customer_value_segment", C.CUSTOMER_VALUE_SEGMENT_SQL)):
+        assert_same_rows(spark.read.parquet(f"{out}/segments/{name}"), sf001, sql)
+
+
+def test_report_packs_store_every_report_in_full(spark, sf001):
+    from tallyspark.plans import packs
+    out = tempfile.mkdtemp(prefix="packs-")
+    ledger = {r["report_name"]: r["row_count"] for r in packs.run_ledger_report_pack(spark, sf001, out).collect()}
+    assert set(ledger) == set(packs.LEDGER_REPORTS)
+    for name, n in ledger.items():
+        assert n == getattr(R, f"run_{name}")(spark, sf001).count()
+    mgmt = {r["report_name"]: r["row_count"] for r in packs.run_management_report_pack(spark, sf001, out).collect()}
+    assert len(mgmt) == 11
+    for name, n in mgmt.items():
+        assert n == getattr(R, f"run_{name}")(spark, sf001).count()
+    assert_same_rows(spark.read.parquet(f"{out}/management_reports/geographic_performance"), sf001,
+                     C.GEOGRAPHIC_PERFORMANCE_SQL)
