@@ -102,3 +102,27 @@ def run_segmentation_run(spark: SparkSession, data_dir: str, out_dir: str | None
     activity = store(spark, C.customer_activity(c360, t.accounts, t.txns), posixpath.join(root, "customer_activity"))
     value = store(spark, C.customer_value_segment(c360), posixpath.join(root, "customer_value_segment"))
     return store(spark, C.strategic_segments(c360, activity, value), posixpath.join(root, "strategic_segments"))
+
+
+PUBLISHED_VIEWS = ("customer_360", "customer_activity", "customer_value_segment")
+
+
+def run_publish_views(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Store the three customer tables and publish them as ``v_<name>`` views; republishing
+    replaces both the stored rows and the views. One summary row per view."""
+    t = BankTables.from_dir(spark, data_dir)
+    root = posixpath.join(output_root(spark, out_dir), "published")
+    c360 = store(spark, C.customer_360(t.customers, t.accounts, t.txns, as_of), posixpath.join(root, "customer_360"))
+    tables = {
+        "customer_360": c360,
+        "customer_activity": store(spark, C.customer_activity(c360, t.accounts, t.txns),
+                                   posixpath.join(root, "customer_activity")),
+        "customer_value_segment": store(spark, C.customer_value_segment(c360),
+                                        posixpath.join(root, "customer_value_segment")),
+    }
+    counts = []
+    for name in PUBLISHED_VIEWS:
+        tables[name].createOrReplaceTempView(f"v_{name}")
+        counts.append((f"v_{name}", spark.table(f"v_{name}").count()))
+    return spark.createDataFrame(counts, "view_name string, row_count bigint")

@@ -111,3 +111,15 @@ def test_report_packs_store_every_report_in_full(spark, sf001):
         assert n == getattr(R, f"run_{name}")(spark, sf001).count()
     assert_same_rows(spark.read.parquet(f"{out}/management_reports/geographic_performance"), sf001,
                      C.GEOGRAPHIC_PERFORMANCE_SQL)
+
+
+def test_publish_views_twice_gives_the_job_rows(spark, sf001):
+    from tallyspark.plans import packs
+    out = tempfile.mkdtemp(prefix="views-")
+    packs.run_publish_views(spark, sf001, out)
+    summary = {r["view_name"]: r["row_count"] for r in packs.run_publish_views(spark, sf001, out).collect()}
+    for name, sql in (("customer_360", C.CUSTOMER_360_SQL), ("customer_activity", C.CUSTOMER_ACTIVITY_SQL),
+                      ("customer_value_segment", C.CUSTOMER_VALUE_SEGMENT_SQL)):
+        view = spark.table(f"v_{name}")
+        assert summary[f"v_{name}"] == view.count()
+        assert_same_rows(view, sf001, sql)
