@@ -10,6 +10,8 @@ version that a rerun over the same input reproduces exactly.
 from __future__ import annotations
 
 import posixpath
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +66,13 @@ def run_txn_upsert_latest(spark: SparkSession, data_dir: str, out_dir: str | Non
     return keyed_table.merge_version(spark, table, keyed_table.next_version(spark, table), t.txns, merge_latest)
 
 
+LOAD_ACCOUNT_TXNS_SQL = """
+SELECT * FROM account_txns
+WHERE transaction_id IS NOT NULL AND account_id IS NOT NULL AND created_time IS NOT NULL
+  AND transaction_type IS NOT NULL AND transaction_code IS NOT NULL AND amount IS NOT NULL
+"""
+
+
 # Approximate reports
 
 def run_approx_channel_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +92,33 @@ def run_approx_balance_quartile_edges(spark: SparkSession, data_dir: str) -> Dat
 def run_approx_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     t = BankTables.from_dir(spark, data_dir)
     return X.approx_value_segments(X.customer_balances(t.customers, t.accounts))
+
+
+def run_load_account_txns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the feed to the transactions table as one new load, without de-duplication.
+
+    Rows with a null required column go to quarantine with reason 'null_required';
+    all others are appended as they stand. The load is written once, partitioned
+    by ``load_id`` and ``status``, so the feed is read a single time: the
+    transactions table is every ``status=accepted`` folder and the quarantine
+    table every ``status=rejected`` folder. Earlier loads are left as they are.
+    Returns the rows this load appended.
+    """
+    t = BankTables.from_dir(spark, data_dir)
+    root = posixpath.join(output_root(spark, out_dir), "txn_loads")
+    load_id = uuid.uuid4().hex
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in Q.TXN_REQUIRED])
+    staged = t.txns.select(*Q.TXN_COLUMNS, F.when(any_null, "null_required").alias("reason"),
+                           F.when(any_null, "rejected").otherwise("accepted").alias("status"))
+    target = posixpath.join(root, f"load_id={load_id}")
+    staged.write.mode("error").partitionBy("status").parquet(target)
+    appended = posixpath.join(target, "status=accepted")
+    if not keyed_table.exists(spark, appended):
+        return spark.createDataFrame([], spark.read.parquet(target).select(*Q.TXN_COLUMNS).schema)
+    return spark.read.parquet(appended).select(*Q.TXN_COLUMNS)
+
+
+def loaded_transactions(spark: SparkSession, out_dir: str | None = None) -> DataFrame:
+    """Every row appended by every load so far."""
+    root = posixpath.join(output_root(spark, out_dir), "txn_loads")
+    return spark.read.parquet(root).filter(F.col("status") == "accepted").select(*Q.TXN_COLUMNS)

@@ -123,3 +123,11 @@ def test_publish_views_twice_gives_the_job_rows(spark, sf001):
         view = spark.table(f"v_{name}")
         assert summary[f"v_{name}"] == view.count()
         assert_same_rows(view, sf001, sql)
+
+
+def test_load_account_txns_appends_each_run(spark, odd_dir):
+    out = tempfile.mkdtemp(prefix="loads-")
+    assert_same_rows(J.run_load_account_txns(spark, odd_dir, out), odd_dir, J.LOAD_ACCOUNT_TXNS_SQL)
+    assert_same_rows(J.run_load_account_txns(spark, odd_dir, out), odd_dir, J.LOAD_ACCOUNT_TXNS_SQL)
+    _, once = duckdb_rows(odd_dir, J.LOAD_ACCOUNT_TXNS_SQL)
+    assert J.loaded_transactions(spark, out).count() == 2 * len(once)
