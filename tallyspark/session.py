@@ -10,19 +10,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set from the warehouse folder only when unset.
+    """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or a folder in the
+    warehouse when that is unset.
 
     Lineage cuts, streaming progress and load progress all live under this folder,
-    which must be shared storage on a cluster so that lost executors or a
-    restarted application can find it.
+    which must be shared storage on a cluster so that lost executors or a restarted
+    application can find it. The folder is never read back from the Spark context,
+    which adds a random part to it for each application.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = posixpath.join(warehouse.rstrip("/"), "_checkpoints")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = posixpath.join(warehouse_root(spark), "_checkpoints")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
