@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +34,33 @@ def in_ordered_parts(rows: DataFrame, *order: str) -> DataFrame:
         rows.repartitionByRange(parts, *order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id()))
+
+
+def free_name(rows: DataFrame, stem: str) -> str:
+    """A column name that ``rows`` does not have yet."""
+    taken = {c.lower() for c in rows.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
+def fit_softmax(rows: np.ndarray, labels: np.ndarray, classes: int, ridge: float = 1e-3, steps: int = 400) -> np.ndarray:
+    """Weights (features x classes) of a multinomial logistic regression, by Nesterov's
+    accelerated gradient descent from zero, so that equal rows give equal weights."""
+    weights = ahead = np.zeros((rows.shape[1], classes))
+    if not len(rows):
+        return weights
+    wanted = np.eye(classes)[labels]
+    rate = 2.0 / (np.square(rows).sum(1).max() / 2 + ridge)
+    for step in range(steps):
+        slope = rows.T @ (softmax(rows @ ahead) - wanted) / len(rows) + ridge * ahead
+        moved = ahead - rate * slope
+        ahead = moved + step / (step + 3) * (moved - weights)
+        weights = moved
+    return weights
+
+
+def softmax(scores: np.ndarray) -> np.ndarray:
+    """Probabilities along the last axis."""
+    powers = np.exp(scores - scores.max(-1, keepdims=True))
+    return powers / powers.sum(-1, keepdims=True)
