@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.session import checkpoint_root
+from tallyspark.session import checkpoint_path, checkpoint_root
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def stored_by(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` stored in a new folder ``name``/... of the shared checkpoint folder, bucketed by ``key``:
+    grouping them by it, again and again, shuffles them no more."""
+    spark, table = rows.sparkSession, f"{name}_{uuid.uuid4().hex}"
+    parts = min(shuffle_partitions(spark), 100_000)
+    rows.repartition(parts, key).write.bucketBy(parts, key).sortBy(key).option(
+        "path", checkpoint_path(spark, name, table)).saveAsTable(table)
+    return spark.table(table)
+
+
 def in_ordered_parts(rows: DataFrame, *order: str) -> DataFrame:
     """Narrow ``rows`` range-partitioned by ``order``, with their part number ``_part`` and a
     unique ``_row``. Parts follow the order, so a running value over the whole table is a

@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import checkpointed, read_documents
+from tallyspark.llm.common import checkpointed, read_documents, stored_by
 
 WINDOW = 50
 SAMPLE = 20  # bytes of the string that names a window
@@ -252,7 +252,7 @@ def remove_repeated_passages(documents: DataFrame, bucket_bytes: int = BUCKET_BY
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, math.ceil(total / bucket_bytes))
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).alias("bucket")
-    texts = checkpointed(documents.select(bucket, "doc_id", _packed(F.col("text")).alias("packed")).repartition("bucket"))
+    texts = stored_by(documents.select(bucket, "doc_id", _packed(F.col("text")).alias("packed")), "bucket", "repeated_passages")
     marks = documents.sparkSession.createDataFrame([], MARKS)
     for level in range(len(LEVELS)):
         entries = texts.groupBy("bucket").cogroup(marks.groupBy("bucket")).applyInPandas(_offer(level, buckets), ENTRIES)
