@@ -122,7 +122,7 @@ def _one_row_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def text_key() -> Column:
     """What stands for a whole text: its MD5. A null text counts as empty."""
-    return F.md5(F.coalesce(F.col("text"), F.lit("")))
+    return F.unhex(F.md5(F.coalesce(F.col("text"), F.lit(""))))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -152,13 +152,13 @@ def text_classes(documents: DataFrame, threshold: float = SIMILAR) -> DataFrame:
     texts = checkpointed(documents.select("doc_id", text_key().alias("key"), _buckets(F.col("text")).alias("buckets")).groupBy(
         "key").agg(F.min("doc_id").alias("first_id"), F.any_value("buckets").alias("buckets")))
     met = texts.select("key", F.explode("buckets").alias("bucket"))
-    leaders = checkpointed(met.groupBy("bucket").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader != last"))
+    leaders = checkpointed(met.groupBy("bucket").agg(F.min("key").alias("leader"), F.count(F.lit(1)).alias("texts")).where("texts > 1").drop("texts"))
     pairs = checkpointed(met.join(leaders, "bucket").where("key != leader").select("key", "leader").distinct())
     linked = pairs.select("key").union(pairs.select("leader")).distinct().join(texts.select("key", "first_id"), "key")
     bodies = checkpointed(_one_row_each(documents.select("doc_id", "text"), linked).select(F.col("_key").alias("key"), "text"))
     compared = pairs.join(bodies, "key").join(
         bodies.select(F.col("key").alias("leader"), F.col("text").alias("leader_text")), "leader")
-    labels = _components(compared.mapInPandas(_compare(threshold), "key string, leader string"))
+    labels = _components(compared.mapInPandas(_compare(threshold), "key binary, leader binary"))
     labelled = texts.select("key", "first_id").join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
     named = labelled.groupBy("label").agg(F.min_by(F.struct("first_id", "key"), F.struct(
         F.col("first_id").isNull(), "first_id", "key")).alias("first"))
