@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import in_ordered_parts, read_documents
+from tallyspark.llm.common import free_name, in_ordered_parts, read_documents
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
@@ -111,9 +111,10 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     documents not taken are left out. Documents without words stay once. Columns are kept; where
     a doc_id repeats, its rows share what the mix takes of them."""
     planned, _ = plan_mix(documents)
+    key, copies = free_name(documents, "_id"), free_name(documents, "_copies")
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    copies = planned.groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size")).select(
-        F.col("doc_id").alias("_id"), F.when(F.col("size") == 0, F.lit(1)).otherwise(
-            F.floor(F.col("taken") / F.col("size") + chance)).cast("int").alias("_copies"))
-    return documents.join(copies, F.expr("doc_id <=> _id")).withColumn(
-        "_copy", F.explode(F.expr("array_repeat(0, _copies)"))).select(*(f"`{c}`" for c in documents.columns))
+    taken = planned.groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size")).select(
+        F.col("doc_id").alias(key), F.when(F.col("size") == 0, F.lit(1)).otherwise(
+            F.floor(F.col("taken") / F.col("size") + chance)).cast("int").alias(copies))
+    repeated = documents.join(taken, F.col("doc_id").eqNullSafe(F.col(key))).drop(key)
+    return repeated.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(copies)

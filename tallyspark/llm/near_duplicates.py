@@ -113,11 +113,12 @@ def _compare(threshold: float):
 
 
 def _one_row_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One of the ``documents`` for each (key, first_id) of ``wanted``, found by its id."""
+    """One of the ``documents`` for each (key, first_id) of ``wanted``, found by its id. The key is
+    the last column."""
     key, first = free_name(documents, "key"), free_name(documents, "first_id")
-    wanted = wanted.select(F.col("key").alias(key), F.col("first_id").alias(first))
+    wanted = wanted.select(F.col("first_id").alias(first), F.col("key").alias(key))
     found = documents.join(wanted, F.col("doc_id").eqNullSafe(F.col(first)) & (text_key() == F.col(key)))
-    return found.dropDuplicates([first, key]).drop(first).withColumnRenamed(key, "_key")
+    return found.dropDuplicates([first, key]).drop(first)
 
 
 def text_key() -> Column:
@@ -142,20 +143,30 @@ def _components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _pairs(met: DataFrame) -> DataFrame:
+    """(key, leader) of all texts that meet in a bucket. A bucket's leader is the text that meets the
+    most others in all its buckets: of many variants of one text, that is the one they vary."""
+    shared = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    company = checkpointed(met.join(shared, "bucket")).groupBy("key").agg(
+        F.sum("texts").alias("company"), F.collect_list("bucket").alias("buckets"))
+    met = checkpointed(company.select("key", "company", F.explode("buckets").alias("bucket")))
+    leaders = met.groupBy("bucket").agg(F.max(F.struct("company", "key")).alias("leader"))
+    pairs = met.join(checkpointed(leaders.select("bucket", "leader.key").withColumnRenamed("key", "leader")), "bucket")
+    return checkpointed(pairs.where("key != leader").select("key", "leader").distinct())
+
+
 def text_classes(documents: DataFrame, threshold: float = SIMILAR) -> DataFrame:
     """(key, first_id, class_id, class_key) of each distinct text: texts connected by similarities of
     at least ``threshold`` are one class, named by its smallest doc_id.
 
-    In each bucket all texts are compared with the smallest key only, so a bucket of any size
-    costs one comparison a text. Texts without words are alike only if equal.
+    In each bucket all texts are compared with one leader only, so a bucket of any size costs one
+    comparison a text. Texts without words are alike only if equal.
     """
     texts = checkpointed(documents.select("doc_id", text_key().alias("key"), _buckets(F.col("text")).alias("buckets")).groupBy(
         "key").agg(F.min("doc_id").alias("first_id"), F.any_value("buckets").alias("buckets")))
-    met = texts.select("key", F.explode("buckets").alias("bucket"))
-    leaders = checkpointed(met.groupBy("bucket").agg(F.min("key").alias("leader"), F.count(F.lit(1)).alias("texts")).where("texts > 1").drop("texts"))
-    pairs = checkpointed(met.join(leaders, "bucket").where("key != leader").select("key", "leader").distinct())
+    pairs = _pairs(texts.select("key", F.explode("buckets").alias("bucket")))
     linked = pairs.select("key").union(pairs.select("leader")).distinct().join(texts.select("key", "first_id"), "key")
-    bodies = checkpointed(_one_row_each(documents.select("doc_id", "text"), linked).select(F.col("_key").alias("key"), "text"))
+    bodies = checkpointed(_one_row_each(documents.select("doc_id", "text"), linked).drop("doc_id"))
     compared = pairs.join(bodies, "key").join(
         bodies.select(F.col("key").alias("leader"), F.col("text").alias("leader_text")), "leader")
     labels = _components(compared.mapInPandas(_compare(threshold), "key binary, leader binary"))
@@ -179,8 +190,8 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILAR) ->
 
 def without_near_duplicates(documents: DataFrame, threshold: float = SIMILAR) -> DataFrame:
     """One document of each class, with all its columns: the one with the smallest doc_id."""
-    return _one_row_each(documents, text_classes(documents, threshold).where("key = class_key")).select(
-        *(F.col(f"`{c}`") for c in documents.columns))
+    found = _one_row_each(documents, text_classes(documents, threshold).where("key = class_key"))
+    return found.drop(found.columns[-1])
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
