@@ -28,7 +28,7 @@ TOKEN = re.compile(r"[^\s,;|<>\"]+")
 TELLING = re.compile(r"[0-9@]")
 LEARN_FROM = 2000  # documents from which the field is learned
 LEARN_LENGTH = 20_000  # characters of the longest of them
-SURE = 0.9  # probability from which the field's own finds count
+SURE = 0.8  # probability from which the field's own finds count
 ROUNDS = 10  # of message passing
 
 Span = tuple[str, int, int]
@@ -114,13 +114,26 @@ def _labels(places: list[tuple[int, int]], spans: list[Span]) -> np.ndarray:
     return labels
 
 
+def _said_again(text: str, spans: list[Span], form: int) -> tuple[str, list[Span]]:
+    """The text with its last phone or card number once more, in a form that the patterns miss."""
+    numbers = [s for s in spans if s[0] in ("card", "phone")]
+    if not numbers:
+        return text, spans
+    kind, start, end = numbers[-1]
+    digits = _digits(text[start:end])
+    again = (digits[-7:], f"00{digits[:2]} {digits[2:-7]} {digits[-7:]}", f"{digits[:-7]}.{digits[-7:]}", f"{digits[:-7]}/{digits[-7:]}")[form % 4]
+    return f"{text}\n{again}", [*spans, (kind, len(text) + 1, len(text) + 1 + len(again))]
+
+
 def learn_field(texts: list[str]) -> np.ndarray:
-    """Weights of the field by pseudo-likelihood, with what the patterns find as labels: first
-    the features', then those of the label before, after, and of similar tokens."""
+    """Weights of the field by pseudo-likelihood: first the features', then those of the label
+    before, after, and of similar tokens. Labels are what the patterns find, and a number of each
+    text written once more in another way, from which the field learns what its links mean."""
     rows, wanted = [np.empty((0, FEATURES + 3 * LABELS))], [np.empty(0, int)]
-    for text in texts:
+    for form, text in enumerate(texts):
+        text, spans = _said_again(text, base_spans(text), form)
         features, places, chain, skip = graph(text)
-        labels = _labels(places, base_spans(text))
+        labels = _labels(places, spans)
         near = np.zeros((3, len(labels), LABELS))
         for a, b in chain:
             near[0, b, labels[a]] = near[1, a, labels[b]] = 1
@@ -128,13 +141,14 @@ def learn_field(texts: list[str]) -> np.ndarray:
             near[2, b, labels[a]] = near[2, a, labels[b]] = 1
         rows.append(np.hstack((features, *near)))
         wanted.append(labels)
-    return fit_softmax(np.vstack(rows), np.concatenate(wanted), LABELS)
+    return fit_softmax(np.vstack(rows), np.concatenate(wanted), LABELS, ridge=1e-4, steps=2000)
 
 
-def believe(field: Graph, weights: np.ndarray) -> np.ndarray:
-    """Probabilities of each token's labels, by loopy belief propagation over all links at once."""
+def believe(field: Graph, weights: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Probabilities of each token's labels, by loopy belief propagation over all links at once.
+    ``known`` has the labels that patterns gave, which are taken as certain, and 0 elsewhere."""
     features, _, chain, skip = field
-    own = features @ weights[:FEATURES]
+    own = features @ weights[:FEATURES] + 20 * np.eye(LABELS)[known] * (known > 0)[:, None]
     before, after, alike = weights[FEATURES:].reshape(3, LABELS, LABELS)
     links = np.array([*chain, *skip], int).reshape(-1, 2)
     pair = np.concatenate((np.tile((before + after.T) / 2, (len(chain), 1, 1)),
@@ -157,10 +171,11 @@ def field_spans(text: str, known: list[Span], weights: np.ndarray) -> list[Span]
     """Personal data that the field finds outside the ``known`` spans. Adjacent tokens of one kind are one span."""
     field = graph(text)
     places = field[1]
-    if not places or len(known) and _labels(places, known).all():
+    given = _labels(places, known)
+    if given.all():
         return []
-    chances = believe(field, weights)
-    labels = np.where(chances.max(1) >= SURE, chances.argmax(1), 0) * (_labels(places, known) == 0)
+    chances = believe(field, weights, given)
+    labels = np.where(chances.max(1) >= SURE, chances.argmax(1), 0) * (given == 0)
     adjacent = {b for _, b in field[2]}
     found: list[Span] = []
     for i in np.flatnonzero(labels):
