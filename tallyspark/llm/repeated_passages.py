@@ -7,8 +7,7 @@ meet under its name. A sampled suffix stands for the run of windows that share i
 
 - If all suffixes of one name agree in all that their runs cover, their common prefix settles
   every window of the runs: those of the first document stay, the others are repeats.
-- If they differ, the runs are cut into shorter ones and the step is repeated on them, down to
-  single windows.
+- If they differ, the runs are cut into single windows and the step is repeated on them.
 
 Suffix tuples are sorted in shards by Spark's external shuffle; texts stay where they are, in
 buckets, and only names, contexts and first documents travel.
@@ -30,7 +29,7 @@ from tallyspark.llm.common import checkpointed, read_documents, stored_by
 WINDOW = 50
 SAMPLE = 20  # bytes of the string that names a window
 RUN = WINDOW - SAMPLE + 1  # windows that can share a name
-LEVELS = (RUN, 8, 1)  # longest runs of each step
+LEVELS = (RUN, 1)  # longest runs of each step
 BUCKET_BYTES = 8_000_000  # text that a task holds at once
 CHUNK = 1 << 18
 NAME = ~np.uint64(0xFFFF)  # names and contexts keep 48 bits each
@@ -76,10 +75,17 @@ class Bucket:
         self.data = np.frombuffer(b"".join((*texts, bytes(128))), np.uint8)
         self.words = np.ndarray(len(self.data) - 7, np.uint64, self.data, strides=(1,))
         self.repeats: list[tuple[np.ndarray, np.ndarray]] = []
-        runs = [np.empty((3, 0), np.int64), *self._runs()]
+        runs = [np.empty((3, 0), np.int64), *self._runs(self._whole())]
         self.low, self.high, self.anchor = np.concatenate(runs, axis=1)
 
-    def _runs(self) -> Iterator[np.ndarray]:
+    def _whole(self) -> np.ndarray:
+        """Whether the window at each place ends within its text."""
+        whole = np.ones(int(self.ends[-1]), bool)
+        last = self.ends[:, None] - np.arange(1, WINDOW)
+        whole[last[last >= self.starts[:, None]]] = False
+        return whole
+
+    def _runs(self, whole: np.ndarray) -> Iterator[np.ndarray]:
         """First window, last window and sampled place of all runs."""
         total = int(self.ends[-1])
         for at in range(0, total, CHUNK):
@@ -89,8 +95,7 @@ class Bucket:
             for step in (1, 2, 4, 8, RUN - 16):
                 least = np.minimum(least[:-step], least[step:])
             place = (least & np.uint64((1 << 20) - 1)).astype(np.int64)
-            here = np.arange(at, upto)
-            inside = self.ends[np.searchsorted(self.ends, here, side="right")] - here >= WINDOW
+            inside = whole[at:upto]
             new = np.append(True, (place[1:] != place[:-1]) | (inside[1:] != inside[:-1]))
             low = np.flatnonzero(new)
             high = np.append(low[1:], upto - at) - 1
@@ -111,15 +116,17 @@ class Bucket:
     def groups(self, level: int) -> tuple[np.ndarray, ...]:
         """Distinct names of open runs; each run's name; by name the context (or VARIOUS) and first and last document."""
         name, context = self.names(level)
-        names, of = np.unique(name, return_inverse=True)
+        order = np.argsort(name, kind="stable")  # runs are ordered by document
+        begins = np.flatnonzero(np.append(True, name[order][1:] != name[order][:-1])[:len(name)])
+        names, sizes = name[order[begins]], np.diff(np.append(begins, len(name)))
+        of = np.empty(len(name), np.int64)
+        of[order] = np.repeat(np.arange(len(names)), sizes)
         doc = self.rank[np.searchsorted(self.ends, self.low, side="right")]
-        order = np.argsort(of, kind="stable")  # runs are ordered by document
-        begins = np.searchsorted(of[order], np.arange(len(names)))
-        ends = np.append(begins[1:], len(order)) - 1
-        one = context[order[begins]] if len(order) else context
+        ends = begins + sizes - 1
+        one = context[order[begins]]
         varied = np.zeros(len(names), bool)
         varied[of[context != one[of]]] = True
-        return names, of, np.where(varied, VARIOUS, one), doc, doc[order[begins]] if len(order) else doc, doc[order[ends]] if len(order) else doc
+        return names, of, np.where(varied, VARIOUS, one), doc, doc[order[begins]], doc[order[ends]]
 
     def settle(self, level: int, marks: np.ndarray) -> None:
         """Take what the shards say of this step's names, note repeats and cut open runs for the next."""
