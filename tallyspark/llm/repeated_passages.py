@@ -7,7 +7,8 @@ meet under its name. A sampled suffix stands for the run of windows that share i
 
 - If all suffixes of one name agree in all that their runs cover, their common prefix settles
   every window of the runs: those of the first document stay, the others are repeats.
-- If they differ, the runs are cut into single windows and the step is repeated on them.
+- If they differ, the runs are cut into shorter ones and the step is repeated on them, down to
+  single windows.
 
 Suffix tuples are sorted in shards by Spark's external shuffle; texts stay where they are, in
 buckets, and only names, contexts and first documents travel.
@@ -29,7 +30,7 @@ from tallyspark.llm.common import checkpointed, read_documents, stored_by
 WINDOW = 50
 SAMPLE = 20  # bytes of the string that names a window
 RUN = WINDOW - SAMPLE + 1  # windows that can share a name
-LEVELS = (RUN, 1)  # longest runs of each step
+LEVELS = (RUN, 8, 1)  # longest runs of each step
 BUCKET_BYTES = 8_000_000  # text that a task holds at once
 CHUNK = 1 << 18
 NAME = ~np.uint64(0xFFFF)  # names and contexts keep 48 bits each
