@@ -47,7 +47,7 @@ def loan_portfolio(accounts: DataFrame) -> DataFrame:
     Rates and terms are read as decimal(9,4), the declared type, so their means
     are exact before rounding.
     """
-    loans = distinct_accounts(accounts).filter(F.col("account_type") == "Loan")
+    loans = distinct_accounts(accounts.filter(F.col("account_type") == "Loan"))
     rate = F.col("interest_rate").cast(DecimalType(9, 4))
     term = F.col("term_months").cast(DecimalType(9, 4))
     summary = loans.agg(

@@ -34,16 +34,8 @@ def customer_balances(customers: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def approx_channel_unique_customers(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     """Channel performance with the distinct owning-customer count estimated by HyperLogLog."""
-    owners = distinct_accounts(accounts).select("account_id", "customer_id")
-    per_account = txns.groupBy("account_id", "channel").agg(F.count(F.lit(1)).alias("_n"))
-    estimate = per_account.join(owners, "account_id", "inner").groupBy("channel").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("_unique"))
-    exact = channel_performance(txns, accounts).drop("unique_customers")
-    ordered = exact.withColumn("_order", F.monotonically_increasing_id())
-    joined = ordered.join(F.broadcast(estimate), ordered["channel"].eqNullSafe(estimate["channel"]), "left")
-    return joined.orderBy("_order").select(
-        ordered["channel"], "txn_count", "txn_value", F.coalesce("_unique", F.lit(0.0)).alias("unique_customers"),
-        "avg_txn_value")
+    estimated = channel_performance(txns, accounts, lambda customer: F.approx_count_distinct(customer, DISTINCT_RSD))
+    return estimated.withColumn("unique_customers", F.col("unique_customers").cast("double"))
 
 
 def approx_monthly_active_accounts(txns: DataFrame) -> DataFrame:

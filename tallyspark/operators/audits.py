@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.operators.rollups import distinct_accounts
@@ -41,6 +41,8 @@ TXN_REQUIRED = ("transaction_id", "account_id", "created_time", "transaction_typ
 TXN_COLUMNS = ("transaction_id", "account_id", "linked_transaction_id", "created_time", "transaction_type",
                "transaction_code", "amount", "channel", "received_time")
 
+LOOKUP_SALTS = 16
+
 AUDIT_SCHEMA = "table_name string, rule string, violations bigint"
 
 
@@ -152,7 +154,7 @@ def audit_code_consistency(txns: DataFrame, codes: DataFrame, accounts: DataFram
                        F.col("account_type").alias("_code_acct"))
     per_kind = txns.groupBy("transaction_code", "transaction_type", "channel").agg(F.count(F.lit(1)).alias("_n"))
     kinds = per_kind.join(cat, "transaction_code", "inner")
-    channel_ok = F.exists("_code_channels", lambda x: F.trim(x) == F.col("channel"))
+    channel_ok = F.array_contains("_code_channels", F.col("channel"))
     direction_bad = (F.col("transaction_type").isNotNull() & F.col("_code_dir").isNotNull()
                      & (F.col("transaction_type") != F.col("_code_dir")))
     channel_bad = (F.col("channel").isNotNull() & F.col("_code_channels").isNotNull() & ~channel_ok)
@@ -186,20 +188,25 @@ def audit_transfer_links(txns: DataFrame) -> DataFrame:
         F.col("problem").isNotNull())
 
 
+def null_required() -> Column:
+    """'null_required' for postings that lack a required column, else NULL."""
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in TXN_REQUIRED])
+    return F.when(any_null, "null_required")
+
+
 def classify_postings(txns: DataFrame, accounts: DataFrame, codes: DataFrame) -> DataFrame:
     """The feed with ``reason``: the first declared rule a posting breaks, NULL when it passes.
 
-    'null_required', then 'unknown_account', then 'unknown_code'. The account
-    lookup is a distributed join on account_id; adaptive execution splits a hot
-    account's partition across tasks.
+    'null_required', then 'unknown_account', then 'unknown_code'. Accounts are looked up
+    by account_id and one of 16 salts, so the postings of a busy account spread over 16 tasks.
     """
-    known_accounts = accounts.select("account_id").distinct().withColumn("_acct_ok", F.lit(True))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1)))
+    known_accounts = accounts.select("account_id").distinct().select("account_id", salts.alias("_salt")).withColumn("_acct_ok", F.lit(True))
     known_codes = codes.select("transaction_code").distinct().withColumn("_code_ok", F.lit(True))
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in TXN_REQUIRED])
-    joined = txns.join(known_accounts, "account_id", "left").join(known_codes, "transaction_code", "left")
-    reason = (F.when(any_null, "null_required")
-              .when(F.col("_acct_ok").isNull(), "unknown_account")
-              .when(F.col("_code_ok").isNull(), "unknown_code"))
+    salted = txns.withColumn("_salt", F.pmod(F.xxhash64("transaction_id", "received_time"), F.lit(LOOKUP_SALTS)).cast("int"))
+    joined = salted.join(known_accounts, ["account_id", "_salt"], "left").join(known_codes, "transaction_code", "left")
+    reason = F.coalesce(null_required(), F.when(F.col("_acct_ok").isNull(), "unknown_account").when(
+        F.col("_code_ok").isNull(), "unknown_code"))
     return joined.select(*TXN_COLUMNS, reason.alias("reason"))
 
 
@@ -290,7 +297,7 @@ SELECT 'code_direction' AS rule,
          AS violations FROM t
 UNION ALL SELECT 'code_channel',
        count(*) FILTER (WHERE channel IS NOT NULL AND code_channels IS NOT NULL
-                        AND NOT list_contains(list_transform(string_split(code_channels, ','), lambda x: trim(x)), channel))
+                        AND NOT list_contains(string_split(code_channels, ','), channel))
        FROM t
 UNION ALL SELECT 'code_account_type',
        count(*) FILTER (WHERE a.account_type IS NOT NULL AND t.code_acct IS NOT NULL AND a.account_type <> t.code_acct)

@@ -72,12 +72,13 @@ def _channel_account_totals(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     return per_account.join(owners, "account_id", "inner")
 
 
-def channel_performance(txns: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Volume, value, exact distinct customers and mean value per posting channel."""
+def channel_performance(txns: DataFrame, accounts: DataFrame, count_unique=F.count_distinct) -> DataFrame:
+    """Volume, value, distinct customers and mean value per posting channel. ``count_unique``
+    makes the aggregate that counts customers, exact by default."""
     grouped = _channel_account_totals(txns, accounts).groupBy("channel").agg(
         F.sum("_n").alias("txn_count"),
         F.sum("_value").alias("_value"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        count_unique("customer_id").alias("unique_customers"),
         F.sum("_amounts").alias("_amounts"),
     )
     return grouped.orderBy(F.desc_nulls_last("_value"), F.asc_nulls_first("channel")).select(

@@ -2,16 +2,16 @@
 and the approximate reports.
 
 Stored results go under ``out_dir``; when it is not given, under
-``<spark.sql.warehouse.dir>/tallyspark``. Every stored job is safe to rerun: it
+``<spark.sql.warehouse.dir>/tallyspark``, in a folder for each ``data_dir``. Every stored job is safe to rerun: it
 overwrites its own output, or (for the current-state table) writes a new
 version that a rerun over the same input reproduces exactly.
 """
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,26 @@ from tallyspark.operators.upserts import merge_latest
 from tallyspark.session import warehouse_root
 from tallyspark.sources import keyed_table
 from tallyspark.sources.tables import BankTables
+from tallyspark.streaming.feeds import TXN_SCHEMA
 
 
-def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
-    return (out_dir or posixpath.join(warehouse_root(spark), "tallyspark")).rstrip("/")
+def output_root(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """``out_dir``, or a folder of the warehouse that belongs to the extracts in ``data_dir``."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return (out_dir or posixpath.join(warehouse_root(spark), "tallyspark", tag)).rstrip("/")
+
+
+def store_split(rows: DataFrame, target: str, mode: str = "overwrite") -> None:
+    """Store ``rows`` once, in a ``status=accepted`` folder where ``reason`` is null and a
+    ``status=rejected`` folder elsewhere."""
+    status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    rows.withColumn("status", status).write.mode(mode).partitionBy("status").parquet(target)
+
+
+def stored_split(spark: SparkSession, target: str, status: str, schema: str = TXN_SCHEMA) -> DataFrame:
+    """The rows that ``store_split`` stored with one status; none if there is no such folder."""
+    rows = spark.read.schema(f"{schema}, reason string, status string").parquet(target)
+    return rows.where(F.col("status") == status).drop("status")
 
 
 def run_quarantine_invalid_txns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,25 +52,23 @@ def run_quarantine_invalid_txns(spark: SparkSession, data_dir: str, out_dir: str
     quarantine table, so the feed is read and joined a single time.
     """
     t = BankTables.from_dir(spark, data_dir)
-    target = posixpath.join(output_root(spark, out_dir), "txns_classified")
-    classified = Q.classify_postings(t.txns, t.accounts, t.codes).withColumn(
-        "status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
-    classified.write.mode("overwrite").partitionBy("status").parquet(target)
+    target = posixpath.join(output_root(spark, data_dir, out_dir), "txns_classified")
+    store_split(Q.classify_postings(t.txns, t.accounts, t.codes), target)
     return quarantined_txns(spark, target)
 
 
 def quarantined_txns(spark: SparkSession, classified_dir: str) -> DataFrame:
-    return spark.read.parquet(posixpath.join(classified_dir, "status=rejected")).select(*Q.TXN_COLUMNS, "reason")
+    return stored_split(spark, classified_dir, "rejected")
 
 
 def accepted_txns(spark: SparkSession, classified_dir: str) -> DataFrame:
-    return spark.read.parquet(posixpath.join(classified_dir, "status=accepted")).select(*Q.TXN_COLUMNS)
+    return stored_split(spark, classified_dir, "accepted").drop("reason")
 
 
 def run_integrity_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the key, not-null, foreign-key and domain audits together and store the rows."""
     t = BankTables.from_dir(spark, data_dir)
-    target = posixpath.join(output_root(spark, out_dir), "integrity_audit")
+    target = posixpath.join(output_root(spark, data_dir, out_dir), "integrity_audit")
     Q.integrity_audit(t.customers, t.accounts, t.codes, t.txns).coalesce(1).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -62,7 +76,7 @@ def run_integrity_audit(spark: SparkSession, data_dir: str, out_dir: str | None
 def run_txn_upsert_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feed into the current-state transactions table as its next version."""
     t = BankTables.from_dir(spark, data_dir)
-    table = posixpath.join(output_root(spark, out_dir), "txns_current")
+    table = posixpath.join(output_root(spark, data_dir, out_dir), "txns_current")
     return keyed_table.merge_version(spark, table, keyed_table.next_version(spark, table), t.txns, merge_latest)
 
 
@@ -105,20 +119,14 @@ def run_load_account_txns(spark: SparkSession, data_dir: str, out_dir: str | Non
     Returns the rows this load appended.
     """
     t = BankTables.from_dir(spark, data_dir)
-    root = posixpath.join(output_root(spark, out_dir), "txn_loads")
+    root = posixpath.join(output_root(spark, data_dir, out_dir), "txn_loads")
     load_id = uuid.uuid4().hex
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in Q.TXN_REQUIRED])
-    staged = t.txns.select(*Q.TXN_COLUMNS, F.when(any_null, "null_required").alias("reason"),
-                           F.when(any_null, "rejected").otherwise("accepted").alias("status"))
     target = posixpath.join(root, f"load_id={load_id}")
-    staged.write.mode("error").partitionBy("status").parquet(target)
-    appended = posixpath.join(target, "status=accepted")
-    if not keyed_table.exists(spark, appended):
-        return spark.createDataFrame([], spark.read.parquet(target).select(*Q.TXN_COLUMNS).schema)
-    return spark.read.parquet(appended).select(*Q.TXN_COLUMNS)
+    store_split(t.txns.select(*Q.TXN_COLUMNS, Q.null_required().alias("reason")), target, mode="error")
+    return accepted_txns(spark, target)
 
 
-def loaded_transactions(spark: SparkSession, out_dir: str | None = None) -> DataFrame:
+def loaded_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every row appended by every load so far."""
-    root = posixpath.join(output_root(spark, out_dir), "txn_loads")
-    return spark.read.parquet(root).filter(F.col("status") == "accepted").select(*Q.TXN_COLUMNS)
+    root = posixpath.join(output_root(spark, data_dir, out_dir), "txn_loads")
+    return accepted_txns(spark, root)

@@ -63,7 +63,7 @@ LEDGER_REPORTS = {
 def run_ledger_report_pack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store all thirteen flat-ledger reports; one summary row per report."""
     ledger = read_ledger(spark, data_dir)
-    root = posixpath.join(output_root(spark, out_dir), "ledger_reports")
+    root = posixpath.join(output_root(spark, data_dir, out_dir), "ledger_reports")
     return _store_all(spark, root, {name: report(ledger) for name, report in LEDGER_REPORTS.items()})
 
 
@@ -71,7 +71,7 @@ def run_management_report_pack(spark: SparkSession, data_dir: str, out_dir: str
                                as_of=DEFAULT_AS_OF) -> DataFrame:
     """Store the eleven banking reports; one summary row per report."""
     t = BankTables.from_dir(spark, data_dir)
-    root = posixpath.join(output_root(spark, out_dir), "management_reports")
+    root = posixpath.join(output_root(spark, data_dir, out_dir), "management_reports")
     c360 = store(spark, C.customer_360(t.customers, t.accounts, t.txns, as_of), posixpath.join(root, "_profiles"))
     activity = store(spark, C.customer_activity(c360, t.accounts, t.txns), posixpath.join(root, "_activity"))
     return _store_all(spark, root, {
@@ -97,7 +97,7 @@ def run_segmentation_run(spark: SparkSession, data_dir: str, out_dir: str | None
     that stored copy, so all four agree with each other row for row.
     """
     t = BankTables.from_dir(spark, data_dir)
-    root = posixpath.join(output_root(spark, out_dir), "segments")
+    root = posixpath.join(output_root(spark, data_dir, out_dir), "segments")
     c360 = store(spark, C.customer_360(t.customers, t.accounts, t.txns, as_of), posixpath.join(root, "customer_360"))
     activity = store(spark, C.customer_activity(c360, t.accounts, t.txns), posixpath.join(root, "customer_activity"))
     value = store(spark, C.customer_value_segment(c360), posixpath.join(root, "customer_value_segment"))
@@ -112,7 +112,7 @@ def run_publish_views(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Store the three customer tables and publish them as ``v_<name>`` views; republishing
     replaces both the stored rows and the views. One summary row per view."""
     t = BankTables.from_dir(spark, data_dir)
-    root = posixpath.join(output_root(spark, out_dir), "published")
+    root = posixpath.join(output_root(spark, data_dir, out_dir), "published")
     c360 = store(spark, C.customer_360(t.customers, t.accounts, t.txns, as_of), posixpath.join(root, "customer_360"))
     tables = {
         "customer_360": c360,

@@ -14,6 +14,7 @@ from tallyspark.operators import accounts as A
 from tallyspark.operators import audits as Q
 from tallyspark.operators import customers as C
 from tallyspark.operators import ledger as L
+from tallyspark.operators import postings as N
 from tallyspark.operators import transactions as T
 from tallyspark.sources.tables import BankTables, read_ledger
 
@@ -144,6 +145,31 @@ def run_audit_transfer_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.audit_transfer_links(_tables(spark, data_dir).txns)
 
 
+# Current postings
+
+def run_match_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return N.match_transfers(t.txns, t.accounts)
+
+
+def run_account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return N.account_statements(t.txns, t.accounts)
+
+
+def run_month_end_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.month_end_restatement(_tables(spark, data_dir).txns)
+
+
+def run_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return N.cohort_retention(t.txns, t.accounts)
+
+
+def run_unusual_postings(spark: SparkSession, data_dir: str, factor: int = 20) -> DataFrame:
+    return N.unusual_postings(_tables(spark, data_dir).txns, factor)
+
+
 # Flat ledger
 
 def _ledger_job(report):

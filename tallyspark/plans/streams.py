@@ -39,9 +39,14 @@ def run_stream_ledger_monthly_ratio(spark: SparkSession, data_dir: str) -> DataF
                 S.ledger_monthly_ratio_table)
 
 
-def run_stream_dedup_feed(spark: SparkSession, data_dir: str, delay: str = "1 day") -> DataFrame:
+def run_stream_dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, ACCOUNT_TXNS, "dedup_feed", S.dedup_feed_stream,
-                lambda s, h: S.file_sink_table(s, h, S.TXN_SCHEMA), delay=delay)
+                lambda s, h: S.stored_deliveries(s, h).select(*S.TXN_COLUMNS))
+
+
+def run_resume_txn_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, or go on where an earlier load stopped; return the whole transactions table."""
+    return _run(spark, data_dir, ACCOUNT_TXNS, "txn_load", S.load_txns_stream, S.loaded_txns_table)
 
 
 def run_stream_late_arrivals(spark: SparkSession, data_dir: str, lag_seconds: int = 24 * 3600) -> DataFrame:

@@ -29,12 +29,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.functions.money import money
 from tallyspark.functions.time import month_text
+from tallyspark.operators.audits import null_required
 from tallyspark.operators.ledger import monthly_ratio_columns
 from tallyspark.operators.rollups import credit_amount, debit_amount
 from tallyspark.operators.upserts import TXN_COLUMNS, merge_latest
 from tallyspark.session import checkpoint_path
 from tallyspark.sources import keyed_table
 
+FILES_PER_BATCH = 1000  # new files that a load takes at once
 
 
 def top_order() -> list:
@@ -82,7 +84,9 @@ def _replace_by_key(keys: tuple[str, ...], previous: DataFrame | None, changed:
 
 def _keyed_sink(table_dir: str, combine: Callable[[DataFrame | None, DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         keyed_table.merge_version(batch.sparkSession, table_dir, batch_id, batch, combine)
+        batch.unpersist()
     return write
 
 
@@ -170,22 +174,55 @@ def ledger_monthly_ratio_table(spark: SparkSession, home: str) -> DataFrame:
 
 # Row-level jobs
 
-def dedup_feed_stream(spark: SparkSession, source: str, home: str, delay: str = "1 day") -> StreamingQuery:
-    """Pass each (transaction_id, received_time) once. The watermark on received_time lets
-    Spark forget a key once the feed has moved ``delay`` past it; the feed arrives in
-    received_time order, so only copies behind the watermark meet a forgotten key.
-    Watermarks need a zoned timestamp, so a zoned copy of received_time (a function
-    of received_time alone) carries it and joins the key without changing it."""
-    timed = read_stream(spark, source).withColumn("_arrival", F.col("received_time").cast("timestamp"))
-    unique = (timed.withWatermark("_arrival", delay)
-              .dropDuplicates(["transaction_id", "received_time", "_arrival"])
-              .select(*TXN_COLUMNS))
-    return (unique.writeStream.outputMode("append").format("parquet")
-            .option("path", posixpath.join(home, "table"))
+def dedup_feed_stream(spark: SparkSession, source: str, home: str) -> StreamingQuery:
+    """Pass each (transaction_id, received_time) once, in whatever order deliveries land.
+
+    What was passed on is stored by micro-batch and day of arrival. A new batch is compared
+    with earlier batches on the days that it contains only. A batch that runs again after
+    a failure replaces its own folder."""
+    table = posixpath.join(home, "table")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select(*TXN_COLUMNS, F.to_date("received_time").alias("arrival_day")).persist()
+        days = [r[0] for r in batch.select("arrival_day").distinct().collect()]
+        passed = stored_deliveries(batch.sparkSession, home).where(
+            (F.col("batch_id") < batch_id) & (F.col("arrival_day").isin(days) | F.col("arrival_day").isNull()))
+        passed = passed.select(F.col("transaction_id").alias("_id"), F.col("received_time").alias("_time"))
+        new = batch.dropDuplicates(["transaction_id", "received_time"]).join(
+            passed, F.col("transaction_id").eqNullSafe(F.col("_id")) & F.col("received_time").eqNullSafe(F.col("_time")), "left_anti")
+        new.write.mode("overwrite").partitionBy("arrival_day").parquet(posixpath.join(table, f"batch_id={batch_id}"))
+        batch.unpersist()
+
+    return (read_stream(spark, source).writeStream.foreachBatch(write)
             .option("checkpointLocation", posixpath.join(home, "checkpoint"))
             .trigger(availableNow=True).start())
 
 
+def stored_deliveries(spark: SparkSession, home: str) -> DataFrame:
+    """All deliveries that the job passed on, with their batch_id and arrival_day."""
+    table, schema = posixpath.join(home, "table"), f"{TXN_SCHEMA}, batch_id bigint, arrival_day date"
+    if not keyed_table.exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table)
+
+
+def load_txns_stream(spark: SparkSession, source: str, home: str) -> StreamingQuery:
+    """Append the feed to a transactions table, each row of each file exactly once however often
+    the load is stopped: the checkpoint knows the files that are done and the table's own log the
+    batches. Rows without a required column go to the table's ``status=rejected`` part."""
+    rows = read_stream(spark, source, FILES_PER_BATCH).select(*TXN_COLUMNS, null_required().alias("reason"))
+    status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    return (rows.withColumn("status", status).writeStream.outputMode("append").format("parquet")
+            .partitionBy("status").option("path", posixpath.join(home, "table"))
+            .option("checkpointLocation", posixpath.join(home, "checkpoint"))
+            .trigger(availableNow=True).start())
+
+
+def loaded_txns_table(spark: SparkSession, home: str, status: str = "accepted") -> DataFrame:
+    rows = file_sink_table(spark, home, f"{TXN_SCHEMA}, reason string, status string").where(F.col("status") == status)
+    return rows.select(*TXN_COLUMNS) if status == "accepted" else rows.drop("status")
+
+
 def late_arrivals_stream(spark: SparkSession, source: str, home: str, lag_seconds: int = 24 * 3600) -> StreamingQuery:
     """Postings received more than ``lag_seconds`` after they were created, with the delay."""
     late = read_stream(spark, source).filter(

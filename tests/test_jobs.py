@@ -130,4 +130,4 @@ def test_load_account_txns_appends_each_run(spark, odd_dir):
     assert_same_rows(J.run_load_account_txns(spark, odd_dir, out), odd_dir, J.LOAD_ACCOUNT_TXNS_SQL)
     assert_same_rows(J.run_load_account_txns(spark, odd_dir, out), odd_dir, J.LOAD_ACCOUNT_TXNS_SQL)
     _, once = duckdb_rows(odd_dir, J.LOAD_ACCOUNT_TXNS_SQL)
-    assert J.loaded_transactions(spark, out).count() == 2 * len(once)
+    assert J.loaded_transactions(spark, odd_dir, out).count() == 2 * len(once)
