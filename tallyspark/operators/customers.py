@@ -218,19 +218,19 @@ def churn_candidates(c360: DataFrame, activity: DataFrame, k: int = 50) -> DataF
 RECENCY_BANDS = (("Recent", 30), ("Cooling", 90), ("At Risk", 180))
 
 
-def recency_segments(activity: DataFrame, bands=RECENCY_BANDS) -> DataFrame:
+def recency_segments(c360: DataFrame, txns: DataFrame, bands=RECENCY_BANDS) -> DataFrame:
     """Label each customer holding an account by days since their last posting.
 
     Customers who never posted are 'No Activity'; otherwise the first band whose
     bound covers the gap, else 'Lapsed'.
     """
-    days = F.col("days_since_last_txn")
-    label = F.when(days.isNull(), "No Activity")
+    days = whole_days_between(F.col("last_transaction_date"), F.col("_feed_latest"))
+    rows = c360.filter(F.col("num_accounts") > 0).crossJoin(F.broadcast(latest_posting_time(txns))).select(
+        "customer_id", "last_transaction_date", days.alias("days_since_last_txn"))
+    label = F.when(F.col("days_since_last_txn").isNull(), "No Activity")
     for name, bound in bands:
-        label = label.when(days <= bound, name)
-    label = label.otherwise("Lapsed")
-    return activity.select("customer_id", "last_transaction_date", "days_since_last_txn",
-                           label.alias("recency_segment"))
+        label = label.when(F.col("days_since_last_txn") <= bound, name)
+    return rows.withColumn("recency_segment", label.otherwise("Lapsed"))
 
 
 def customer_tenure(c360: DataFrame, as_of=None) -> DataFrame:

@@ -71,7 +71,7 @@ def run_churn_candidates(spark: SparkSession, data_dir: str, k: int = 50, as_of=
 
 def run_recency_segments(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, data_dir)
-    return C.recency_segments(C.customer_activity(_c360(t, as_of), t.accounts, t.txns))
+    return C.recency_segments(_c360(t, as_of), t.txns)
 
 
 def run_customer_tenure(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -123,11 +123,24 @@ def _classified(spark, data_dir: str) -> str:
     return f"{out}/txns_classified"
 
 
-def test_tenure_and_recency_follow_the_profiles(spark, sf0001):
-    profiles = {r["customer_id"]: r for r in R.run_customer_360(spark, sf0001).collect()}
-    tenure = R.run_customer_tenure(spark, sf0001).collect()
-    assert tenure and {r["customer_id"] for r in tenure} <= set(profiles)
-    assert R.run_recency_segments(spark, sf0001).count() > 0
+RECENCY_SQL = """
+WITH last AS (SELECT customer_id, max(created_time) AS last_transaction_date FROM bank_accounts LEFT JOIN account_txns USING (account_id)
+  WHERE customer_id IN (SELECT customer_id FROM customer_profiles) GROUP BY 1),
+days AS (SELECT *, (epoch_us((SELECT max(created_time) FROM account_txns)) - epoch_us(last_transaction_date)) // 86400000000 AS days_since_last_txn FROM last)
+SELECT *, CASE WHEN days_since_last_txn IS NULL THEN 'No Activity' WHEN days_since_last_txn <= 30 THEN 'Recent'
+  WHEN days_since_last_txn <= 90 THEN 'Cooling' WHEN days_since_last_txn <= 180 THEN 'At Risk' ELSE 'Lapsed' END AS recency_segment FROM days
+"""
+TENURE_SQL = """
+WITH first AS (SELECT customer_id, min(creation_date) AS first_account_date FROM bank_accounts GROUP BY 1),
+days AS (SELECT customer_id, first_account_date, DATE '2025-01-01' - first_account_date AS tenure_days
+  FROM (SELECT DISTINCT customer_id FROM customer_profiles) LEFT JOIN first USING (customer_id))
+SELECT *, CAST(trunc(tenure_days / 365.25) AS INT) AS tenure_years FROM days
+"""
+
+
+def test_recency_and_tenure_match_reference(spark, sf0001):
+    assert_same_rows(R.run_recency_segments(spark, sf0001), sf0001, RECENCY_SQL)
+    assert_same_rows(R.run_customer_tenure(spark, sf0001), sf0001, TENURE_SQL)
 
 
 def test_a_session_without_settings_works(sf0001, tmp_path):
