@@ -115,13 +115,14 @@ def _labels(places: list[tuple[int, int]], spans: list[Span]) -> np.ndarray:
 
 
 def _said_again(text: str, spans: list[Span], form: int) -> tuple[str, list[Span]]:
-    """The text with its last phone or card number once more, in a form that the patterns miss."""
+    """The text with its last phone or card number once more, in a form that the patterns miss.
+    Phone numbers also come without their area code; card numbers stay whole."""
     numbers = [s for s in spans if s[0] in ("card", "phone")]
     if not numbers:
         return text, spans
     kind, start, end = numbers[-1]
     digits = _digits(text[start:end])
-    again = (digits[-7:], f"00{digits[:2]} {digits[2:-7]} {digits[-7:]}", f"{digits[:-7]}.{digits[-7:]}", f"{digits[:-7]}/{digits[-7:]}")[form % 4]
+    again = (digits[-7:], f"00{digits[:2]} {digits[2:-7]} {digits[-7:]}", f"{digits[:-7]}.{digits[-7:]}", f"{digits[:-7]}/{digits[-7:]}")[form % 4 if kind == "phone" else 2 + form % 2]
     return f"{text}\n{again}", [*spans, (kind, len(text) + 1, len(text) + 1 + len(again))]
 
 
