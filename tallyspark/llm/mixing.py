@@ -93,9 +93,10 @@ def plan_mix(documents: DataFrame, shards: int = 64) -> tuple[DataFrame, DataFra
         f"sequence(start div {BLOCK_WORDS}, (end - 1) div {BLOCK_WORDS})")))
     drawn = slots.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("draws"))
     inside_block = F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - F.greatest("start", F.col("block") * BLOCK_WORDS)
-    taken = pieces.join(drawn, ["source_no", "block"]).groupBy("_row").agg(
+    # Spark takes exploded rows for as few as their source, and would broadcast them without a hint.
+    taken = pieces.join(drawn.hint("merge"), ["source_no", "block"]).groupBy("_row").agg(
         F.sum(inside_block * F.col("draws")).alias("taken"))
-    planned = located.join(taken, "_row", "left").select(
+    planned = located.join(taken.hint("merge"), "_row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     return planned, slots
 
@@ -116,5 +117,5 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     taken = planned.groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size")).select(
         F.col("doc_id").alias(key), F.when(F.col("size") == 0, F.lit(1)).otherwise(
             F.floor(F.col("taken") / F.col("size") + chance)).cast("int").alias(copies))
-    repeated = documents.join(taken, F.col("doc_id").eqNullSafe(F.col(key))).drop(key)
+    repeated = documents.join(taken.hint("merge"), F.col("doc_id").eqNullSafe(F.col(key))).drop(key)
     return repeated.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(copies)
