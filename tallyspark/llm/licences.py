@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -138,12 +139,43 @@ def train_on(documents: DataFrame) -> Classifier:
     return train([r["paragraph"] for r in sample.collect()])
 
 
+@cache
+def _known_grams() -> set[str]:
+    return set().union(*(n for notices in _notice_grams().values() for n in notices))
+
+
+def _gains(together: set[str], *alone: set[str]) -> bool:
+    """Whether parts cover at least two n-grams more of some notice together than each alone."""
+    return any(len(together & n) >= 2 + max(len(a & n) for a in alone) for notices in _notice_grams().values() for n in notices)
+
+
+def paragraphs(text: str) -> list[tuple[int, int]]:
+    """Where paragraphs start and end: single lines, but the lines over which a notice is wrapped are
+    one. Marks of comments don't count as words, and a line without words ends a notice."""
+    known = _known_grams()
+    found: list[tuple[int, int]] = []
+    held: set[str] = set()  # known n-grams of the last paragraph
+    for line in PARAGRAPH.finditer(text):
+        start, end = line.span()
+        grams = word_ngrams(line[0]) & known
+        if held and start == found[-1][1] + 1 and WORD.search(line[0]):
+            last = " ".join(WORD.findall(text, max(found[-1][0], found[-1][1] - 200), found[-1][1])[-2:])
+            first = " ".join(WORD.findall(text, start, min(end, start + 200))[:2])
+            together = held | grams | word_ngrams(f"{last} {first}") & known
+            if _gains(together, held, grams):
+                found[-1], held = (found[-1][0], end), together
+                continue
+        found.append((start, end))
+        held = grams
+    return found
+
+
 def find_licences(text: Column, classifier: Classifier) -> Column:
     """Array of (family, start, end, probability, likeness), one for each paragraph of the text that
     states a licence. Positions count code points. Null and empty texts have none."""
 
     def licences(text: str | None) -> list[tuple]:
-        found = ((classifier.classify(m[0]), m.span()) for m in PARAGRAPH.finditer(text or ""))
+        found = ((classifier.classify(text[start:end]), (start, end)) for start, end in paragraphs(text or ""))
         return [(c[0], *span, *c[1:]) for c, span in found if c]
 
     @F.pandas_udf("array<struct<family:string,start:long,end:long,probability:double,likeness:double>>")

@@ -33,6 +33,22 @@ def test_a_notice_written_differently_keeps_its_family_or_is_unknown(spark, clas
     assert found[2] == []
 
 
+def test_wrapped_notices_are_one_paragraph(spark, classifier):
+    wrapped = {
+        "MIT": """// Permission is hereby granted, free of charge, to any person obtaining a copy
+// of this software and associated documentation files (the "Software"), to deal
+// in the Software without restriction, including without limitation the rights""",
+        "BSD": """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:""",
+        "GPL": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or"""}
+    texts = [(i, f"{prose(i, 20)}\n\n{notice}\n\n{prose(i + 50, 20)}", None, None) for i, notice in enumerate(wrapped.values())]
+    for row in documents(spark, texts).select("doc_id", "text", find_licences(F.col("text"), classifier).alias("found")).collect():
+        family, notice = list(wrapped.items())[row["doc_id"]]
+        assert [(f["family"], row["text"][f["start"]:f["end"]]) for f in row["found"]] == [(family, notice)]
+
+
 def test_odd_rows_and_empty_tables(spark, classifier):
     rows = with_clashing_columns(documents(spark, odd_rows()))
     assert all(r[0] == [] for r in rows.select(find_licences(F.col("text"), classifier)).collect())
