@@ -94,7 +94,10 @@ def identify(text: Column, profiles: dict[str, list[int]]) -> Column:
 
 
 def with_known_language(documents: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
-    """The documents written in a language at all: rows found ``und`` go, columns stay."""
+    """The documents written in a language at all: rows found ``und`` go, columns stay. Without
+    profiles, texts that have a letter count as written in one."""
+    if not profiles:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     found = free_name(documents, "_language")
     return documents.withColumn(found, identify(F.col("text"), profiles)).where(
         F.col(found)["lang"] != UNKNOWN).drop(found)

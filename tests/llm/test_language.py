@@ -31,3 +31,8 @@ def test_odd_rows_and_empty_tables(spark):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 4, 5, 6, 6, 7, 10]
     assert learn_profiles(rows.limit(0)) == {}
     assert {r[0]["lang"] for r in rows.select(identify(F.col("text"), {})).collect()} == {UNKNOWN}
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    rows = documents(spark, [(1, prose(1, 40), None, None), (2, "é", None, None), (3, "12 + 3", None, None), (4, None, None, None), (5, "", None, None)])
+    assert sorted(r["doc_id"] for r in with_known_language(rows, learn_profiles(rows)).collect()) == [1, 2]
