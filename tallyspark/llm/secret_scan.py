@@ -9,6 +9,7 @@ with a dictionary of common identifiers.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import pandas as pd
@@ -25,7 +26,7 @@ KINDS = ("assign", "access", "hex", "novel")
 
 SENSITIVE = re.compile(r"passw|passphrase|pwd|secret|token|credential|api.?key|access.?key|private.?key|bearer|authoriz", re.I | re.A)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]+")
-REACH = 80  # characters after a sensitive word in which a candidate may start
+REACH = 80  # characters before a sensitive word in which a candidate may end, and after it in which one may start
 AROUND = 200  # characters of context on each side
 NOVEL = 0.75  # marginal bytes a character from which a string counts as incompressible
 #: Identifiers and words that source code and settings are full of.
@@ -70,26 +71,33 @@ def base_spans(text: str) -> list[Span]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Strings before and after each sensitive word, each once, from left to right."""
+    seen = 0
+    for word in SENSITIVE.finditer(text):
+        start = max(seen, word.start() - REACH)
+        while start > seen and CANDIDATE.match(text, start - 1):
+            start -= 1
+        for m in CANDIDATE.finditer(text, start, max(start, word.start())):
+            if not CANDIDATE.match(text, m.end()):  # else it is the name that the word is part of
+                seen = m.end()
+                yield m.span()
+        for m in CANDIDATE.finditer(text, max(seen, word.end()), word.end() + REACH):
+            seen = CANDIDATE.match(text, m.start()).end()
+            yield m.start(), seen
+
+
 def novel_spans(text: str, known: list[Span], identifiers: str = IDENTIFIERS) -> list[Span]:
     """Incompressible strings near a sensitive word that overlap none of the ``known`` spans.
 
-    Only strings of 16 or more characters with a digit and a letter count."""
+    Only strings of 16 or more characters count."""
     found: list[Span] = []
-    seen = 0
-    for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(seen, word.end()), word.end() + REACH):
-            start = m.start()
-            seen = end = CANDIDATE.match(text, start).end()
-            string = text[start:end]
-            if end - start < 16 or string.isalpha() or not re.search("[A-Za-z]", string) or not re.search("[0-9]", string):
-                continue
-            if any(start < e and s < end for _, s, e in known):
-                continue
-            added = marginal_bytes(text[max(0, start - AROUND):start], string, text[end:end + AROUND], identifiers)
-            if added >= NOVEL * (end - start):
-                found.append(("novel", start, end))
-            if end >= word.end() + REACH:
-                break
+    for start, end in _candidates(text):
+        if end - start < 16 or any(start < e and s < end for _, s, e in known):
+            continue
+        added = marginal_bytes(text[max(0, start - AROUND):start], text[start:end], text[end:end + AROUND], identifiers)
+        if added >= NOVEL * (end - start):
+            found.append(("novel", start, end))
     return found
 
 

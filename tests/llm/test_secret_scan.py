@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tallyspark.llm.secret_scan import base_spans, find_secrets
+from tallyspark.llm.secret_scan import base_spans, find_secrets, novel_spans
 
 from .rows import documents, odd_rows, prose, with_clashing_columns
 
@@ -37,6 +37,13 @@ def test_new_strings_near_sensitive_words_are_reported(spark):
     assert [s["kind"] for s in found[3]] == ["assign"]
 
 
+def test_secrets_before_their_word_and_of_letters_only_are_reported():
+    for secret in ("q7Zt9LmX2vKp4RwB8nYs", "xkqvjwzpbhtgmycf", "QmZxVtRkWpLsYhBnJdGc"):
+        for text in (f"{secret} # github token", f"The password for mail is {secret} now."):
+            assert [text[s:e] for _, s, e in novel_spans(text, [])] == [secret], text
+    assert novel_spans("Good telecommunication and internationalization need no password or authentication.", []) == []
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = with_clashing_columns(documents(spark, odd_rows()))
     found = dict(rows.groupBy("doc_id").agg(F.max(F.size(find_secrets(F.col("text"))))).collect())
