@@ -1,9 +1,9 @@
 """Personal data: patterns, and a skip-chain conditional random field that keeps labels consistent.
 
 Patterns find e-mail and IP addresses, payment cards and phone numbers. The field then labels
-every token with a digit or an @ sign. Besides neighbours, it links each token with the last one
-in the document that is similar, so that a number found in one place is also found where it is
-written differently. Loopy belief propagation passes the evidence along these links.
+every token with a digit or an @ sign. Besides neighbours, it links each token with a similar one
+that a pattern found, wherever in the document that is, or else with the last similar one. So a
+number found in one place is also found where it is written differently. Loopy belief propagation passes the evidence along these links.
 """
 
 from __future__ import annotations
@@ -26,10 +26,13 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TOKEN = re.compile(r"[^\s,;|<>\"]+")
 TELLING = re.compile(r"[0-9@]")
+GROUPS = re.compile(r"[0-9](?:[\x20()./-]{0,3}[0-9])*+")  # digits that may be one number
 LEARN_FROM = 2000  # documents from which the field is learned
 LEARN_LENGTH = 20_000  # characters of the longest of them
 SURE = 0.8  # probability from which the field's own finds count
-ROUNDS = 10  # of message passing
+ROUNDS = 100  # of message passing, at most
+SETTLED = 1e-3  # change of a message from which passing goes on
+CERTAIN = 1e6  # score of a label that a pattern gave, more than any number of messages
 
 Span = tuple[str, int, int]
 
@@ -81,9 +84,32 @@ FEATURES = len(_features("1", ""))
 Graph = tuple[np.ndarray, list[tuple[int, int]], list[tuple[int, int]], list[tuple[int, int]]]
 
 
-def graph(text: str) -> Graph:
+def _keys(text: str, places: list[tuple[int, int]], spans: list[Span]) -> list[set[str]]:
+    """What makes each token similar to others: its text, or its last 7 digits. Every token of a number
+    written in groups has the last 7 digits of the whole number instead of its own short text."""
+    numbers = sorted((s, e) for kind, s, e in spans if kind in ("card", "phone"))
+    groups = [m.span() for m in GROUPS.finditer(text)]
+    keys: list[set[str]] = []
+    at = [0, 0]
+    for start, end in places:
+        token = text[start:end]
+        digits = _digits(token)
+        found = {digits[-7:]} if len(digits) >= 7 else set()
+        for k, ranges in enumerate((numbers, groups)):
+            while at[k] < len(ranges) and ranges[at[k]][1] <= start:
+                at[k] += 1
+            if at[k] < len(ranges) and ranges[at[k]][0] < end and ranges[at[k]][1] - ranges[at[k]][0] <= 40:
+                whole = _digits(text[slice(*ranges[at[k]])])
+                if 7 <= len(whole) <= 19:
+                    found.add(whole[-7:])
+        keys.append(found if found and len(digits) < 7 and "@" not in token else found | {token})
+    return keys
+
+
+def graph(text: str, known: list[Span]) -> Graph:
     """A document's field: features of its telling tokens, their places, links between adjacent
-    tokens, and links from each token to the last similar one: same text, or same last 7 digits."""
+    tokens, and links from each token to a similar one in the ``known`` spans, or if there is none,
+    to the last similar one."""
     rows, places, chain, skip, seen = [], [], [], [], {}
     for m in TOKEN.finditer(text) if TELLING.search(text) else ():
         if not TELLING.search(m[0]):
@@ -94,11 +120,14 @@ def graph(text: str) -> Graph:
         if places and start - places[-1][1] <= 1:
             chain.append((i - 1, i))
         places.append((start, start + len(token)))
-        digits = _digits(token)
-        for key in {token, digits[-7:] if len(digits) >= 7 else token}:
-            if key in seen and (seen[key], i) not in skip[-2:]:
-                skip.append((seen[key], i))
-            seen[key] = i
+    given, keys = _labels(places, known), _keys(text, places, known)
+    certain: dict[str, int] = {}
+    for i in np.flatnonzero(given):
+        for key in keys[i]:
+            certain.setdefault(key, int(i))
+    for i, similar in enumerate(keys):
+        skip += sorted({(certain.get(key, seen.get(key)), i) for key in similar if certain.get(key, i) != i or key in seen} - {(i, i)})
+        seen.update(dict.fromkeys(similar, i))
     return np.array(rows, float).reshape(-1, FEATURES), places, chain, skip
 
 
@@ -116,13 +145,16 @@ def _labels(places: list[tuple[int, int]], spans: list[Span]) -> np.ndarray:
 
 def _said_again(text: str, spans: list[Span], form: int) -> tuple[str, list[Span]]:
     """The text with its last phone or card number once more, in a form that the patterns miss.
-    Phone numbers also come without their area code; card numbers stay whole."""
+    Phone numbers also come without their area code or in groups of two or four; card numbers stay whole."""
     numbers = [s for s in spans if s[0] in ("card", "phone")]
     if not numbers:
         return text, spans
     kind, start, end = numbers[-1]
     digits = _digits(text[start:end])
-    again = (digits[-7:], f"00{digits[:2]} {digits[2:-7]} {digits[-7:]}", f"{digits[:-7]}.{digits[-7:]}", f"{digits[:-7]}/{digits[-7:]}")[form % 4 if kind == "phone" else 2 + form % 2]
+    grouped = lambda size, sign: sign.join(digits[max(0, i - size):i] for i in range(len(digits), 0, -size)[::-1])
+    forms = (f"{digits[:-7]}.{digits[-7:]}", f"{digits[:-7]}/{digits[-7:]}", digits[-7:], f"00{digits[:2]} {digits[2:-7]} {digits[-7:]}",
+             grouped(2, " "), grouped(2, "."), grouped(4, " "), grouped(4, "-"))
+    again = forms[form % (len(forms) if kind == "phone" else 2)]
     return f"{text}\n{again}", [*spans, (kind, len(text) + 1, len(text) + 1 + len(again))]
 
 
@@ -132,8 +164,9 @@ def learn_field(texts: list[str]) -> np.ndarray:
     text written once more in another way, from which the field learns what its links mean."""
     rows, wanted = [np.empty((0, FEATURES + 3 * LABELS))], [np.empty(0, int)]
     for form, text in enumerate(texts):
-        text, spans = _said_again(text, base_spans(text), form)
-        features, places, chain, skip = graph(text)
+        known = base_spans(text)
+        text, spans = _said_again(text, known, form)
+        features, places, chain, skip = graph(text, known)
         labels = _labels(places, spans)
         near = np.zeros((3, len(labels), LABELS))
         for a, b in chain:
@@ -149,7 +182,7 @@ def believe(field: Graph, weights: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Probabilities of each token's labels, by loopy belief propagation over all links at once.
     ``known`` has the labels that patterns gave, which are taken as certain, and 0 elsewhere."""
     features, _, chain, skip = field
-    own = features @ weights[:FEATURES] + 20 * np.eye(LABELS)[known] * (known > 0)[:, None]
+    own = features @ weights[:FEATURES] + CERTAIN * np.eye(LABELS)[known] * (known > 0)[:, None]
     before, after, alike = weights[FEATURES:].reshape(3, LABELS, LABELS)
     links = np.array([*chain, *skip], int).reshape(-1, 2)
     pair = np.concatenate((np.tile((before + after.T) / 2, (len(chain), 1, 1)),
@@ -158,19 +191,24 @@ def believe(field: Graph, weights: np.ndarray, known: np.ndarray) -> np.ndarray:
     pair = np.concatenate((pair, pair.transpose(0, 2, 1)))
     back = np.roll(np.arange(len(source)), len(links))  # the same link's other direction
     messages = np.zeros((len(source), LABELS))
-    belief = own
+    belief = own - own.max(1, keepdims=True)
     for _ in range(ROUNDS if len(source) else 0):
         sent = np.log(np.exp((belief[source] - messages[back])[:, :, None] + pair - 30).sum(1) + 1e-300)
-        messages = (messages + sent - sent.max(1, keepdims=True)) / 2
+        change = (sent - sent.max(1, keepdims=True) - messages) / 2
+        messages = messages + change
         belief = own.copy()
         np.add.at(belief, target, messages)
         belief -= belief.max(1, keepdims=True)
+        if np.abs(change).max() < SETTLED:
+            break
     return softmax(belief)
 
 
 def field_spans(text: str, known: list[Span], weights: np.ndarray) -> list[Span]:
-    """Personal data that the field finds outside the ``known`` spans. Adjacent tokens of one kind are one span."""
-    field = graph(text)
+    """Personal data that the field finds outside the ``known`` spans. Adjacent tokens of one kind are one span.
+    Four groups of a longer dotted number look like an IP address; the field judges the whole number."""
+    known = [s for s in known if s[0] != "ip" or not re.match(r"\.[0-9]", text[s[2]:s[2] + 2])]
+    field = graph(text, known)
     places = field[1]
     given = _labels(places, known)
     if given.all():
@@ -218,7 +256,7 @@ def redacted(text: Column, weights: np.ndarray) -> Column:
     def redact(text: str | None) -> str | None:
         base = base_spans(text or "")
         kept, last = [], 0
-        for kind, start, end in sorted(base + field_spans(text or "", base, weights), key=lambda s: s[1:]):
+        for kind, start, end in sorted(base + field_spans(text or "", base, weights), key=lambda s: (s[1], -s[2])):
             if start >= last:
                 kept += [text[last:start], f"[{kind}]"]
             last = max(last, end)

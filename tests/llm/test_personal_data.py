@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.llm.personal_data import base_spans, find_personal_data, learn_from, passes_luhn, redacted
+from tallyspark.llm.personal_data import base_spans, field_spans, find_personal_data, learn_from, passes_luhn, redacted
 
 from .rows import documents, odd_rows, prose, with_clashing_columns
 
@@ -59,6 +59,19 @@ def test_repeated_data_is_found_in_another_form(spark, weights):
     assert any(not base for _, _, base in spans)
 
 
+@pytest.mark.parametrize("number, again", [
+    ("+33 1 23 45 67 89", "01.23.45.67.89"), ("+33 1 23 45 67 89", "01 23 45 67 89"), ("+49 3012 3456 7890", "3012-3456-7890")])
+def test_numbers_in_short_groups_are_found_again(weights, number, again):
+    text = f"Call {number} now. {prose(1, 50)} Or try {again} later, 23 times."
+    found = field_spans(text, base_spans(text), weights)
+    assert [text[s:e] for _, s, e in found] == [again]
+
+
+def test_every_repeat_is_found_however_far_away(weights):
+    text = "Call +49 (0)30 555-0199 now." + f" {prose(2, 20)} Again: 030/5550199 is it." * 60
+    assert len(field_spans(text, base_spans(text), weights)) == 60
+
+
 def test_redaction_leaves_clean_texts_alone(spark, weights):
     texts = ["Mail ann@example.org or 10.1.2.3!", "In 1999, 25 of 300 houses (8.3%) stood @ the river.", prose(1, 300), None, ""]
     found = [r[0] for r in documents(spark, [(i, t, None, None) for i, t in enumerate(texts)]).orderBy("doc_id").select(redacted(F.col("text"), weights)).collect()]
