@@ -5,12 +5,15 @@ unit of weight is a region at which hashed darts are thrown, the same for all do
 of a signature's coordinates keeps the earliest dart that hits it, so two signatures agree in a
 coordinate with a probability equal to the weighted Jaccard similarity. Documents that agree in
 a whole band meet, and an exact comparison of their shingles decides.
+
+Where many texts meet, all are first compared with one leader. What that leaves apart is split by
+further coordinates into smaller groups, until a group is one class or small enough to compare all.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +27,11 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS = 25
 ROWS = 5  # coordinates in a band
+SKETCH = 1000  # further coordinates, one byte each, of texts that the leaders leave apart
+MARGIN = 0.05  # four standard deviations of the similarity that two sketches estimate
+FEW = 64  # texts of a group that are all compared with each other
+SPLITS = 16  # ways in which a larger group is split; similar texts stay together in 1.7 of them or more
+DEEPER = 10  # coordinates that texts of a split group have in common
 WORD = re.compile(r"\w+")
 #: Edges of the time layers in which darts are thrown: fine ones first, for large documents.
 EDGES = np.concatenate(([0.0], 2.0 ** np.arange(-10, 0), np.arange(1.0, 4097.0)))
@@ -103,6 +111,59 @@ def _buckets(text: Column) -> Column:
     return sign(text)
 
 
+def sketch(text: str | None) -> bytes:
+    """A byte of each of 1000 coordinates that are independent of the buckets' ones."""
+    elements, weights = shingles(text)
+    return (signature((_mix(elements + np.uint64(1)), weights), SKETCH) >> np.uint64(40)).astype(np.uint8).tobytes()
+
+
+def _sketch(text: Column) -> Column:
+    @F.pandas_udf("binary")
+    def draw(texts: pd.Series) -> pd.Series:
+        return pd.Series([sketch(t) for t in texts], dtype=object)
+    return draw(text)
+
+
+def _unpacked(sketches: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, SKETCH)
+
+
+def _split(bucket: Column, drawn: Column) -> Column:
+    """The smaller groups of a text in a group; the group's hash chooses the coordinates."""
+    @F.pandas_udf("array<long>")
+    def split(buckets: pd.Series, sketches: pd.Series) -> pd.Series:
+        group = buckets.to_numpy(np.int64).view(np.uint64)[:, None]
+        chosen = (_mix(group + np.arange(SPLITS * DEEPER, dtype=np.uint64)) % np.uint64(SKETCH)).astype(np.int64)
+        values = np.take_along_axis(_unpacked(sketches), chosen, 1).reshape(-1, SPLITS, DEEPER)
+        smaller = _mix(group ^ _mix(np.arange(1, SPLITS + 1, dtype=np.uint64)))
+        for i in range(DEEPER):
+            smaller = _mix(smaller + values[:, :, i])
+        return pd.Series(list(smaller.view(np.int64)))
+    return split(bucket, drawn)
+
+
+def _alike_in_groups(threshold: float):
+    """Pairs of one group but of two classes whose sketches are alike."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for texts in batch["texts"]:
+                sketches = _unpacked(t["sketch"] for t in texts)
+                _, labels = np.unique([t["label"].hex() for t in texts], return_inverse=True)
+                for i in range(1, len(texts)):
+                    near = (sketches[:i] == sketches[i]).mean(1) >= threshold - MARGIN
+                    found += [(texts[i]["key"], texts[j]["key"]) for j in np.flatnonzero(near & (labels[:i] != labels[i]))]
+            yield pd.DataFrame(found, columns=["key", "leader"])
+    return run
+
+
+def _alike(a: Column, b: Column, threshold: float) -> Column:
+    @F.pandas_udf("boolean")
+    def compare(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series((_unpacked(a) == _unpacked(b)).mean(1) >= threshold - MARGIN)
+    return compare(a, b)
+
+
 def _compare(threshold: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = lru_cache(maxsize=8)(shingles)  # rows of one leader come together
@@ -143,33 +204,72 @@ def _components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _pairs(met: DataFrame) -> DataFrame:
-    """(key, leader) of all texts that meet in a bucket. A bucket's leader is the text that meets the
-    most others in all its buckets: of many variants of one text, that is the one they vary."""
+def _pairs(met: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(key, leader) of all texts that meet in a bucket, and (key, bucket) of the same texts. A bucket's
+    leader is the text that meets the most others in all its buckets: of many variants of one text,
+    that is the one they vary."""
     shared = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     company = checkpointed(met.join(shared, "bucket")).groupBy("key").agg(
         F.sum("texts").alias("company"), F.collect_list("bucket").alias("buckets"))
     met = checkpointed(company.select("key", "company", F.explode("buckets").alias("bucket")))
     leaders = met.groupBy("bucket").agg(F.max(F.struct("company", "key")).alias("leader"))
     pairs = met.join(checkpointed(leaders.select("bucket", "leader.key").withColumnRenamed("key", "leader")), "bucket")
-    return checkpointed(pairs.where("key != leader").select("key", "leader").distinct())
+    return checkpointed(pairs.where("key != leader").select("key", "leader").distinct()), met.select("key", "bucket")
+
+
+def _links(pairs: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
+    """Those of the ``pairs`` (key, leader) whose texts are similar."""
+    compared = pairs.join(bodies, "key").join(
+        bodies.select(F.col("key").alias("leader"), F.col("text").alias("leader_text")), "leader")
+    return checkpointed(compared.mapInPandas(_compare(threshold), "key binary, leader binary"))
+
+
+def _connected(groups: DataFrame, links: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
+    """Labels of all texts connected by ``links`` or by similarities within ``groups`` (key, bucket).
+
+    Groups of one class are done. In small ones all texts of different classes are compared, in large
+    ones all with one leader, and then each large group is split in several ways. Sketches tell
+    which pairs are worth an exact comparison."""
+    sketches, labels, done = None, _components(links), None
+    while True:
+        labelled = groups.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
+        mixed = labelled.groupBy("bucket").agg(
+            F.count(F.lit(1)).alias("texts"), F.min("label").alias("low"), F.max("label").alias("high"),
+            F.max_by("key", F.xxhash64("key", "bucket")).alias("leader")).where("low != high")
+        groups = checkpointed(labelled.join(mixed.drop("low", "high"), "bucket"))
+        if groups.isEmpty():
+            return labels
+        if sketches is None:
+            sketches = checkpointed(bodies.join(groups.select("key").distinct(), "key").select("key", _sketch(F.col("text")).alias("sketch")))
+        few, many = groups.where(F.col("texts") <= FEW), groups.where(F.col("texts") > FEW)
+        near = few.join(sketches, "key").groupBy("bucket").agg(F.collect_list(F.struct("key", "label", "sketch")).alias("texts"))
+        led = many.where("key != leader").select("key", "leader").distinct().join(sketches, "key").join(
+            sketches.select(F.col("key").alias("leader"), F.col("sketch").alias("leader_sketch")), "leader")
+        pairs = near.select("texts").mapInPandas(_alike_in_groups(threshold), "key binary, leader binary").union(
+            led.where(_alike(F.col("sketch"), F.col("leader_sketch"), threshold)).select("key", "leader"))
+        pairs = pairs.select(F.least("key", "leader").alias("key"), F.greatest("key", "leader").alias("leader")).distinct()
+        pairs = checkpointed(pairs.join(done, ["key", "leader"], "left_anti") if done else pairs)
+        done = done.union(pairs) if done else pairs
+        more = _links(pairs, bodies, threshold)
+        if not more.isEmpty():
+            links = links.union(more)
+            labels = _components(links)
+        groups = many.join(sketches, "key").select("key", F.explode(_split(F.col("bucket"), F.col("sketch"))).alias("bucket"))
 
 
 def text_classes(documents: DataFrame, threshold: float = SIMILAR) -> DataFrame:
     """(key, first_id, class_id, class_key) of each distinct text: texts connected by similarities of
     at least ``threshold`` are one class, named by its smallest doc_id.
 
-    In each bucket all texts are compared with one leader only, so a bucket of any size costs one
-    comparison a text. Texts without words are alike only if equal.
+    Texts that meet in a bucket are compared with its leader, and those of different classes then in
+    ever smaller groups, never all pairs of a large bucket. Texts without words are alike only if equal.
     """
     texts = checkpointed(documents.select("doc_id", text_key().alias("key"), _buckets(F.col("text")).alias("buckets")).groupBy(
         "key").agg(F.min("doc_id").alias("first_id"), F.any_value("buckets").alias("buckets")))
-    pairs = _pairs(texts.select("key", F.explode("buckets").alias("bucket")))
+    pairs, groups = _pairs(texts.select("key", F.explode("buckets").alias("bucket")))
     linked = pairs.select("key").union(pairs.select("leader")).distinct().join(texts.select("key", "first_id"), "key")
     bodies = checkpointed(_one_row_each(documents.select("doc_id", "text"), linked).drop("doc_id"))
-    compared = pairs.join(bodies, "key").join(
-        bodies.select(F.col("key").alias("leader"), F.col("text").alias("leader_text")), "leader")
-    labels = _components(compared.mapInPandas(_compare(threshold), "key binary, leader binary"))
+    labels = _connected(groups, _links(pairs, bodies, threshold), bodies, threshold)
     labelled = texts.select("key", "first_id").join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
     named = labelled.groupBy("label").agg(F.min_by(F.struct("first_id", "key"), F.struct(
         F.col("first_id").isNull(), "first_id", "key")).alias("first"))

@@ -53,6 +53,26 @@ def test_variants_of_one_text_stay_together(spark):
     assert found == expected(rows)
 
 
+def test_similar_pages_on_one_template_are_linked(spark):
+    """All pages are 74 % alike, and each is near one other only."""
+    template, rows = distinct_prose(9, 850), []
+    for pair in range(120):
+        shared = distinct_prose(10_000 + pair, 50)
+        rows += [(2 * pair + i, " ".join(template + shared + distinct_prose(20_000 + 2 * pair + i, 100)), None, None) for i in (0, 1)]
+    found = dict(map(tuple, near_duplicate_classes(documents(spark, rows)).collect()))
+    assert found == {i: i - i % 2 for i in range(240)}
+
+
+def test_chains_of_versions_stay_together(spark):
+    """Each version is near the one before and after it only."""
+    rows = []
+    for chain in range(10):
+        words = distinct_prose(30_000 + chain, 40 * 30 + 300)
+        rows += [(100 * chain + i, " ".join(words[30 * i:30 * i + 300]), None, None) for i in range(41)]
+    found = dict(map(tuple, near_duplicate_classes(documents(spark, rows)).collect()))
+    assert found == {i: i - i % 100 for i in found} and len(found) == len(rows)
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = (shingles(" ".join(w)) for w in (distinct_prose(1, 500) + ["x"] * 80, distinct_prose(1, 500)[:350] + ["x"] * 40))
     size = 4000
