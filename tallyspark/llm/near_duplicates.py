@@ -248,8 +248,8 @@ def _connected(groups: DataFrame, links: DataFrame, bodies: DataFrame, threshold
         pairs = near.select("texts").mapInPandas(_alike_in_groups(threshold), "key binary, leader binary").union(
             led.where(_alike(F.col("sketch"), F.col("leader_sketch"), threshold)).select("key", "leader"))
         pairs = pairs.select(F.least("key", "leader").alias("key"), F.greatest("key", "leader").alias("leader")).distinct()
-        pairs = checkpointed(pairs.join(done, ["key", "leader"], "left_anti") if done else pairs)
-        done = done.union(pairs) if done else pairs
+        pairs = checkpointed(pairs.join(done, ["key", "leader"], "left_anti") if done is not None else pairs)
+        done = done.union(pairs) if done is not None else pairs
         more = _links(pairs, bodies, threshold)
         if not more.isEmpty():
             links = links.union(more)
