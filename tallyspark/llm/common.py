@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.session import checkpoint_path, checkpoint_root
+from tallyspark.session import checkpoint_path
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,10 +25,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """``rows`` stored in the shared checkpoint folder, so that a lost executor changes nothing."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint(eager=True)
+    """``rows`` stored in a new folder of the shared checkpoint folder, so that a lost executor changes
+    nothing. Reading Parquet back also gives later joins the true size of the rows; ``checkpoint()``
+    keeps the estimate of the whole plan before it, which doubles with every join in a loop."""
+    return _stored(rows, checkpoint_path(rows.sparkSession, "steps", uuid.uuid4().hex))
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``checkpointed`` whose files are removed at the end of the ``with`` block."""
+    folder, numbers = checkpoint_path(spark, "steps", uuid.uuid4().hex), count()
+    try:
+        yield lambda rows: _stored(rows, posixpath.join(folder, str(next(numbers))))
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def stored_by(rows: DataFrame, key: str, name: str) -> DataFrame:

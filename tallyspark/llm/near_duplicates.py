@@ -13,7 +13,7 @@ further coordinates into smaller groups, until a group is one class or small eno
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +21,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import checkpointed, free_name, read_documents
+from tallyspark.llm.common import checkpointed, free_name, read_documents, temporary_steps
+
+Store = Callable[[DataFrame], DataFrame]  # stores an intermediate result and reads it back
 
 SHINGLE = 5
 SIMILAR = 0.8
@@ -187,60 +189,73 @@ def text_key() -> Column:
     return F.unhex(F.md5(F.coalesce(F.col("text"), F.lit(""))))
 
 
-def _components(links: DataFrame) -> DataFrame:
+def _components(links: DataFrame, store: Store) -> DataFrame:
     """(key, label) of every linked key, where label is the smallest key it is connected with.
 
     Each step takes the smallest label among the neighbours, then that label's own label."""
-    both = checkpointed(links.select("key", "leader").union(links.select("leader", "key")).distinct())
-    labels = checkpointed(both.groupBy("key").agg(F.min(F.least("key", "leader")).alias("label")))
+    both = store(links.select("key", "leader").union(links.select("leader", "key")).distinct())
+    labels = store(both.groupBy("key").agg(F.min(F.least("key", "leader")).alias("label")))
     while True:
         near = both.join(labels.select(F.col("key").alias("leader"), "label"), "leader").groupBy("key").agg(
             F.min("label").alias("near"))
-        lower = checkpointed(labels.join(near, "key").select("key", "label", F.least("label", "near").alias("lower")))
+        lower = store(labels.join(near, "key").select("key", "label", F.least("label", "near").alias("lower")))
         jump = lower.select(F.col("key").alias("lower"), F.col("lower").alias("jump"))
-        moved = checkpointed(lower.join(jump, "lower").select("key", F.col("jump").alias("label"), F.col("label").alias("old")))
+        moved = store(lower.join(jump, "lower").select("key", F.col("jump").alias("label"), F.col("label").alias("old")))
         labels = moved.select("key", "label")
         if moved.where("label != old").isEmpty():
             return labels
 
 
-def _pairs(met: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _pairs(met: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """(key, leader) of all texts that meet in a bucket, and (key, bucket) of the same texts. A bucket's
     leader is the text that meets the most others in all its buckets: of many variants of one text,
     that is the one they vary."""
     shared = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    company = checkpointed(met.join(shared, "bucket")).groupBy("key").agg(
+    company = store(met.join(shared, "bucket")).groupBy("key").agg(
         F.sum("texts").alias("company"), F.collect_list("bucket").alias("buckets"))
-    met = checkpointed(company.select("key", "company", F.explode("buckets").alias("bucket")))
+    met = store(company.select("key", "company", F.explode("buckets").alias("bucket")))
     leaders = met.groupBy("bucket").agg(F.max(F.struct("company", "key")).alias("leader"))
-    pairs = met.join(checkpointed(leaders.select("bucket", "leader.key").withColumnRenamed("key", "leader")), "bucket")
-    return checkpointed(pairs.where("key != leader").select("key", "leader").distinct()), met.select("key", "bucket")
+    pairs = met.join(leaders.select("bucket", F.col("leader.key").alias("leader")), "bucket")
+    return store(pairs.where("key != leader").select("key", "leader").distinct()), met.select("key", "bucket")
 
 
-def _links(pairs: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
+def _links(pairs: DataFrame, bodies: DataFrame, threshold: float, store: Store) -> DataFrame:
     """Those of the ``pairs`` (key, leader) whose texts are similar."""
     compared = pairs.join(bodies, "key").join(
         bodies.select(F.col("key").alias("leader"), F.col("text").alias("leader_text")), "leader")
-    return checkpointed(compared.mapInPandas(_compare(threshold), "key binary, leader binary"))
+    return store(compared.mapInPandas(_compare(threshold), "key binary, leader binary"))
+
 
+def _joined_classes(labels: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """``labels`` after further ``links``. Only classes that these connect are looked at again."""
+    label_of = lambda name: labels.select(F.col("key").alias(name), F.col("label").alias(f"{name}_label"))
+    ends = links.join(label_of("key"), "key", "left").join(label_of("leader"), "leader", "left").select(
+        "key", "leader", F.coalesce("key_label", "key").alias("key_label"), F.coalesce("leader_label", "leader").alias("leader_label"))
+    ends = store(ends)
+    merged = _components(ends.select(F.col("key_label").alias("key"), F.col("leader_label").alias("leader")), store)
+    new = ends.select("key", F.col("key_label").alias("label")).union(ends.select("leader", "leader_label")).distinct()
+    known = labels.union(new.join(labels, "key", "left_anti"))
+    moved = merged.select(F.col("key").alias("label"), F.col("label").alias("lower"))
+    return store(known.join(moved, "label", "left").select("key", F.coalesce("lower", "label").alias("label")))
 
-def _connected(groups: DataFrame, links: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
+
+def _connected(groups: DataFrame, links: DataFrame, bodies: DataFrame, threshold: float, store: Store) -> DataFrame:
     """Labels of all texts connected by ``links`` or by similarities within ``groups`` (key, bucket).
 
     Groups of one class are done. In small ones all texts of different classes are compared, in large
     ones all with one leader, and then each large group is split in several ways. Sketches tell
     which pairs are worth an exact comparison."""
-    sketches, labels, done = None, _components(links), None
+    sketches, labels, done = None, _components(links, store), None
     while True:
         labelled = groups.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
         mixed = labelled.groupBy("bucket").agg(
             F.count(F.lit(1)).alias("texts"), F.min("label").alias("low"), F.max("label").alias("high"),
             F.max_by("key", F.xxhash64("key", "bucket")).alias("leader")).where("low != high")
-        groups = checkpointed(labelled.join(mixed.drop("low", "high"), "bucket"))
+        groups = store(labelled.join(mixed.drop("low", "high"), "bucket"))
         if groups.isEmpty():
             return labels
         if sketches is None:
-            sketches = checkpointed(bodies.join(groups.select("key").distinct(), "key").select("key", _sketch(F.col("text")).alias("sketch")))
+            sketches = store(bodies.join(groups.select("key").distinct(), "key").select("key", _sketch(F.col("text")).alias("sketch")))
         few, many = groups.where(F.col("texts") <= FEW), groups.where(F.col("texts") > FEW)
         near = few.join(sketches, "key").groupBy("bucket").agg(F.collect_list(F.struct("key", "label", "sketch")).alias("texts"))
         led = many.where("key != leader").select("key", "leader").distinct().join(sketches, "key").join(
@@ -248,12 +263,13 @@ def _connected(groups: DataFrame, links: DataFrame, bodies: DataFrame, threshold
         pairs = near.select("texts").mapInPandas(_alike_in_groups(threshold), "key binary, leader binary").union(
             led.where(_alike(F.col("sketch"), F.col("leader_sketch"), threshold)).select("key", "leader"))
         pairs = pairs.select(F.least("key", "leader").alias("key"), F.greatest("key", "leader").alias("leader")).distinct()
-        pairs = checkpointed(pairs.join(done, ["key", "leader"], "left_anti") if done is not None else pairs)
+        pairs = store(pairs.join(done, ["key", "leader"], "left_anti") if done is not None else pairs)
         done = done.union(pairs) if done is not None else pairs
-        more = _links(pairs, bodies, threshold)
+        more = _links(pairs, bodies, threshold, store)
         if not more.isEmpty():
-            links = links.union(more)
-            labels = _components(links)
+            labels = _joined_classes(labels, more, store)
+        if many.isEmpty():
+            return labels
         groups = many.join(sketches, "key").select("key", F.explode(_split(F.col("bucket"), F.col("sketch"))).alias("bucket"))
 
 
@@ -264,17 +280,18 @@ def text_classes(documents: DataFrame, threshold: float = SIMILAR) -> DataFrame:
     Texts that meet in a bucket are compared with its leader, and those of different classes then in
     ever smaller groups, never all pairs of a large bucket. Texts without words are alike only if equal.
     """
-    texts = checkpointed(documents.select("doc_id", text_key().alias("key"), _buckets(F.col("text")).alias("buckets")).groupBy(
-        "key").agg(F.min("doc_id").alias("first_id"), F.any_value("buckets").alias("buckets")))
-    pairs, groups = _pairs(texts.select("key", F.explode("buckets").alias("bucket")))
-    linked = pairs.select("key").union(pairs.select("leader")).distinct().join(texts.select("key", "first_id"), "key")
-    bodies = checkpointed(_one_row_each(documents.select("doc_id", "text"), linked).drop("doc_id"))
-    labels = _connected(groups, _links(pairs, bodies, threshold), bodies, threshold)
-    labelled = texts.select("key", "first_id").join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
-    named = labelled.groupBy("label").agg(F.min_by(F.struct("first_id", "key"), F.struct(
-        F.col("first_id").isNull(), "first_id", "key")).alias("first"))
-    return checkpointed(labelled.join(named, "label").select(
-        "key", "first_id", F.col("first.first_id").alias("class_id"), F.col("first.key").alias("class_key")))
+    with temporary_steps(documents.sparkSession) as store:
+        texts = store(documents.select("doc_id", text_key().alias("key"), _buckets(F.col("text")).alias("buckets")).groupBy(
+            "key").agg(F.min("doc_id").alias("first_id"), F.any_value("buckets").alias("buckets")))
+        pairs, groups = _pairs(texts.select("key", F.explode("buckets").alias("bucket")), store)
+        linked = pairs.select("key").union(pairs.select("leader")).distinct().join(texts.select("key", "first_id"), "key")
+        bodies = store(_one_row_each(documents.select("doc_id", "text"), linked).drop("doc_id"))
+        labels = _connected(groups, _links(pairs, bodies, threshold, store), bodies, threshold, store)
+        labelled = texts.select("key", "first_id").join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
+        named = labelled.groupBy("label").agg(F.min_by(F.struct("first_id", "key"), F.struct(
+            F.col("first_id").isNull(), "first_id", "key")).alias("first"))
+        return checkpointed(labelled.join(named, "label").select(
+            "key", "first_id", F.col("first.first_id").alias("class_id"), F.col("first.key").alias("class_key")))
 
 
 def near_duplicate_classes(documents: DataFrame, threshold: float = SIMILAR) -> DataFrame:
