@@ -31,10 +31,12 @@ BANDS = 25
 ROWS = 5  # coordinates in a band
 SKETCH = 1000  # further coordinates, one byte each, of texts that the leaders leave apart
 MARGIN = 0.05  # four standard deviations of the similarity that two sketches estimate
-FEW = 64  # texts of a group that are all compared with each other
+FEW = 2048  # pairs of two classes in a group that are all compared
+TIGHT = 64  # groups by sketch of each text that meets many others
 SPLITS = 16  # ways in which a larger group is split; similar texts stay together in 1.7 of them or more
 DEEPER = 10  # coordinates that texts of a split group have in common
 WORD = re.compile(r"\w+")
+MEMBERS = "bit_xor(xxhash64(key)) as members"  # stands for the set of texts in a group
 #: Edges of the time layers in which darts are thrown: fine ones first, for large documents.
 EDGES = np.concatenate(([0.0], 2.0 ** np.arange(-10, 0), np.arange(1.0, 4097.0)))
 
@@ -144,18 +146,44 @@ def _split(bucket: Column, drawn: Column) -> Column:
     return split(bucket, drawn)
 
 
+def _tight_groups(drawn: Column) -> Column:
+    """Groups of texts that agree in ten coordinates of their sketches. Texts that are 80 % alike share
+    one of the 64 groups with a probability above 99.9 %."""
+    @F.pandas_udf("array<long>")
+    def group(sketches: pd.Series) -> pd.Series:
+        values = _unpacked(sketches)[:, :TIGHT * DEEPER].reshape(-1, TIGHT, DEEPER)
+        groups = np.tile(_mix(np.arange(1, TIGHT + 1, dtype=np.uint64)), (len(values), 1))
+        for i in range(DEEPER):
+            groups = _mix(groups + values[:, :, i])
+        return pd.Series(list(groups.view(np.int64)))
+    return group(drawn)
+
+
 def _alike_in_groups(threshold: float):
-    """Pairs of one group but of two classes whose sketches are alike."""
+    """Pairs of one group but of two classes whose sketches are alike. Rows come ordered by group."""
+    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [np.empty((0, 2), object)]
+        sketches, keys = _unpacked(rows["sketch"]), rows["key"].to_numpy()
+        labels, groups = pd.factorize(rows["label"])[0], rows["bucket"].to_numpy()
+        edges = np.flatnonzero(np.append(True, groups[1:] != groups[:-1])).tolist() + [len(groups)]
+        for start, end in zip(edges, edges[1:]):
+            own = labels[start:end]
+            for i in np.flatnonzero(own != np.bincount(own).argmax()):  # the largest class is met by all others
+                near = (sketches[start:end] == sketches[start + i]).mean(1) >= threshold - MARGIN
+                others = keys[start:end][near & (own != own[i])]
+                found.append(np.column_stack((np.full(len(others), keys[start + i], object), others)))
+        return pd.DataFrame(np.concatenate(found), columns=["key", "leader"])
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None  # the last group may go on in the next batch
         for batch in batches:
-            found = []
-            for texts in batch["texts"]:
-                sketches = _unpacked(t["sketch"] for t in texts)
-                _, labels = np.unique([t["label"].hex() for t in texts], return_inverse=True)
-                for i in range(1, len(texts)):
-                    near = (sketches[:i] == sketches[i]).mean(1) >= threshold - MARGIN
-                    found += [(texts[i]["key"], texts[j]["key"]) for j in np.flatnonzero(near & (labels[:i] != labels[i]))]
-            yield pd.DataFrame(found, columns=["key", "leader"])
+            rows = batch if held is None else pd.concat((held, batch), ignore_index=True)
+            last = rows["bucket"] == rows["bucket"].iloc[-1]
+            held = rows[last]
+            if not last.all():
+                yield pairs(rows[~last])
+        if held is not None:
+            yield pairs(held)
     return run
 
 
@@ -206,13 +234,20 @@ def _components(links: DataFrame, store: Store) -> DataFrame:
             return labels
 
 
+def _different(groups: DataFrame) -> DataFrame:
+    """One of the ``groups`` (bucket, members, ...) for each set of members, and how many ``times`` it comes."""
+    return groups.groupBy("members").agg(
+        F.min(F.struct("bucket", *(c for c in groups.columns if c != "bucket"))).alias("one"), F.count(F.lit(1)).alias("times")).select(
+        "one.*", "times").drop("members")
+
+
 def _pairs(met: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """(key, leader) of all texts that meet in a bucket, and (key, bucket) of the same texts. A bucket's
     leader is the text that meets the most others in all its buckets: of many variants of one text,
     that is the one they vary."""
-    shared = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    shared = _different(met.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts"), F.expr(MEMBERS)).where("texts > 1"))
     company = store(met.join(shared, "bucket")).groupBy("key").agg(
-        F.sum("texts").alias("company"), F.collect_list("bucket").alias("buckets"))
+        F.sum(F.col("texts") * F.col("times")).alias("company"), F.collect_list("bucket").alias("buckets"))
     met = store(company.select("key", "company", F.explode("buckets").alias("bucket")))
     leaders = met.groupBy("bucket").agg(F.max(F.struct("company", "key")).alias("leader"))
     pairs = met.join(leaders.select("bucket", F.col("leader.key").alias("leader")), "bucket")
@@ -242,26 +277,32 @@ def _joined_classes(labels: DataFrame, links: DataFrame, store: Store) -> DataFr
 def _connected(groups: DataFrame, links: DataFrame, bodies: DataFrame, threshold: float, store: Store) -> DataFrame:
     """Labels of all texts connected by ``links`` or by similarities within ``groups`` (key, bucket).
 
-    Groups of one class are done. In small ones all texts of different classes are compared, in large
-    ones all with one leader, and then each large group is split in several ways. Sketches tell
-    which pairs are worth an exact comparison."""
+    Groups of one class are done. Where few pairs are left between classes, all are compared. Texts of
+    other groups meet anew in tighter groups, by sketch; where these are too large as well, all are
+    compared with one leader, and the group is split in several ways. Sketches tell which pairs are
+    worth an exact comparison."""
     sketches, labels, done = None, _components(links, store), None
     while True:
         labelled = groups.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
-        mixed = labelled.groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("texts"), F.min("label").alias("low"), F.max("label").alias("high"),
-            F.max_by("key", F.xxhash64("key", "bucket")).alias("leader")).where("low != high")
-        groups = store(labelled.join(mixed.drop("low", "high"), "bucket"))
+        classes = labelled.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("texts"), F.expr(MEMBERS), F.max_by(
+            "key", F.xxhash64("key", "bucket")).alias("leader"))
+        mixed = _different(classes.groupBy("bucket").agg(
+            F.count(F.lit(1)).alias("classes"), F.sum("texts").alias("texts"), F.max("texts").alias("largest"),
+            F.bit_xor("members").alias("members"), F.max("leader").alias("leader")).where("classes > 1"))
+        mixed = mixed.select("bucket", "leader", ((F.col("texts") - F.col("largest")) * F.col("texts") <= 2 * FEW).alias("few"))
+        groups = store(labelled.join(mixed, "bucket"))
         if groups.isEmpty():
             return labels
-        if sketches is None:
+        first = sketches is None
+        if first:
             sketches = store(bodies.join(groups.select("key").distinct(), "key").select("key", _sketch(F.col("text")).alias("sketch")))
-        few, many = groups.where(F.col("texts") <= FEW), groups.where(F.col("texts") > FEW)
-        near = few.join(sketches, "key").groupBy("bucket").agg(F.collect_list(F.struct("key", "label", "sketch")).alias("texts"))
-        led = many.where("key != leader").select("key", "leader").distinct().join(sketches, "key").join(
-            sketches.select(F.col("key").alias("leader"), F.col("sketch").alias("leader_sketch")), "leader")
-        pairs = near.select("texts").mapInPandas(_alike_in_groups(threshold), "key binary, leader binary").union(
-            led.where(_alike(F.col("sketch"), F.col("leader_sketch"), threshold)).select("key", "leader"))
+        few, many = groups.where("few"), groups.where("not few")
+        near = few.select("key", "bucket", "label").join(sketches, "key").repartition("bucket").sortWithinPartitions("bucket")
+        pairs = near.mapInPandas(_alike_in_groups(threshold), "key binary, leader binary")
+        if not first:
+            led = many.where("key != leader").select("key", "leader").distinct().join(sketches, "key").join(
+                sketches.select(F.col("key").alias("leader"), F.col("sketch").alias("leader_sketch")), "leader")
+            pairs = pairs.union(led.where(_alike(F.col("sketch"), F.col("leader_sketch"), threshold)).select("key", "leader"))
         pairs = pairs.select(F.least("key", "leader").alias("key"), F.greatest("key", "leader").alias("leader")).distinct()
         pairs = store(pairs.join(done, ["key", "leader"], "left_anti") if done is not None else pairs)
         done = done.union(pairs) if done is not None else pairs
@@ -270,7 +311,9 @@ def _connected(groups: DataFrame, links: DataFrame, bodies: DataFrame, threshold
             labels = _joined_classes(labels, more, store)
         if many.isEmpty():
             return labels
-        groups = many.join(sketches, "key").select("key", F.explode(_split(F.col("bucket"), F.col("sketch"))).alias("bucket"))
+        groups = many.select("key").distinct().join(sketches, "key").select(
+            "key", F.explode(_tight_groups(F.col("sketch"))).alias("bucket")) if first else many.join(sketches, "key").select(
+            "key", F.explode(_split(F.col("bucket"), F.col("sketch"))).alias("bucket"))
 
 
 def text_classes(documents: DataFrame, threshold: float = SIMILAR) -> DataFrame:
