@@ -1,13 +1,16 @@
 """Flat-ledger reports: extent, repeat keys, headline figures, monthly ratio and
 branch, bank, payment-method, category, weekday and size-band breakdowns.
 
-Every report is one grouped aggregate over the ledger. Shares divide by a
+Every report is one grouped aggregate over the ledger, or over its rollup, which
+has one row for each combination of values that the reports group by. Shares divide by a
 one-row total that is broadcast, and group values are compared within the
 small grouped result, never over ledger rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +31,30 @@ def _is(kind: str) -> F.Column:
     return F.col("transaction_type") == F.lit(kind)
 
 
+ROLLUP_DIMENSIONS = ("transaction_date", "transaction_type", "branch", "bank", "payment_method", "category")
+
+
+def ledger_rollup(ledger: DataFrame, edges: tuple[int, ...] = DEFAULT_SIZE_EDGES) -> DataFrame:
+    """Number of rows and their amount for each day, direction, branch, bank, method, category and size
+    band. Its size is bounded by the number of days and groups, not by the ledger's rows."""
+    return _weighted(ledger, edges).groupBy(*ROLLUP_DIMENSIONS, "_band").agg(F.sum("_rows").alias("_rows"), F.sum("amount").alias("amount"))
+
+
+def _weighted(ledger: DataFrame, edges: tuple[int, ...] = DEFAULT_SIZE_EDGES) -> DataFrame:
+    """A rollup as it is; a ledger with ``_rows`` = 1 and its size band."""
+    return ledger if "_rows" in ledger.columns else ledger.withColumns({"_rows": F.lit(1), "_band": size_band(F.col("amount"), edges)})
+
+
+def _count(condition: F.Column | None = None) -> F.Column:
+    """Number of ledger rows, of those where ``condition`` holds if given."""
+    rows = F.col("_rows") if condition is None else F.when(condition, F.col("_rows"))
+    return F.coalesce(F.sum(rows), F.lit(0)).cast("long")
+
+
 def ledger_scope(ledger: DataFrame) -> DataFrame:
     """Row count, first and last date and distinct branches, banks and payment methods."""
-    return ledger.agg(
-        F.count(F.lit(1)).cast("long").alias("txn_count"),
+    return _weighted(ledger).agg(
+        _count().alias("txn_count"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
         F.count_distinct("branch").cast("long").alias("num_branches"),
@@ -65,11 +88,11 @@ def ledger_repeat_check(ledger: DataFrame) -> DataFrame:
 
 def ledger_overview(ledger: DataFrame) -> DataFrame:
     """Totals, mean value, mean postings per month present, and credit and debit counts."""
-    per_month = ledger.groupBy(month_text("transaction_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("_n"),
+    per_month = _weighted(ledger).groupBy(month_text("transaction_date").alias("month")).agg(
+        _count().alias("_n"),
         F.sum("amount").alias("_value"),
-        F.count(F.when(_is(CREDIT), True)).alias("_credits"),
-        F.count(F.when(_is(DEBIT), True)).alias("_debits"),
+        _count(_is(CREDIT)).alias("_credits"),
+        _count(_is(DEBIT)).alias("_debits"),
     )
     totals = per_month.agg(
         F.sum("_n").alias("txn_count"),
@@ -90,9 +113,9 @@ def ledger_overview(ledger: DataFrame) -> DataFrame:
 
 def ledger_monthly_ratio(ledger: DataFrame) -> DataFrame:
     """Monthly credit and debit counts and values and their value ratio."""
-    grouped = ledger.groupBy(month_text("transaction_date").alias("month")).agg(
-        F.count(F.when(_is(CREDIT), True)).alias("credit_count"),
-        F.count(F.when(_is(DEBIT), True)).alias("debit_count"),
+    grouped = _weighted(ledger).groupBy(month_text("transaction_date").alias("month")).agg(
+        _count(_is(CREDIT)).alias("credit_count"),
+        _count(_is(DEBIT)).alias("debit_count"),
         F.coalesce(F.sum(F.when(_is(CREDIT), F.col("amount"))), F.lit(0)).alias("_credit"),
         F.coalesce(F.sum(F.when(_is(DEBIT), F.col("amount"))), F.lit(0)).alias("_debit"),
     )
@@ -112,7 +135,7 @@ def monthly_ratio_columns(grouped: DataFrame) -> DataFrame:
 
 
 def _totals_by(ledger: DataFrame, *keys: str) -> DataFrame:
-    return ledger.groupBy(*keys).agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("_value"))
+    return _weighted(ledger).groupBy(*keys).agg(_count().alias("txn_count"), F.sum("amount").alias("_value"))
 
 
 def ledger_branch_performance(ledger: DataFrame) -> DataFrame:
@@ -122,7 +145,7 @@ def ledger_branch_performance(ledger: DataFrame) -> DataFrame:
 
 
 def _grand_totals(ledger: DataFrame) -> DataFrame:
-    return F.broadcast(ledger.agg(F.count(F.lit(1)).alias("_all_n"), F.sum("amount").alias("_all_value")))
+    return F.broadcast(_weighted(ledger).agg(_count().alias("_all_n"), F.sum("amount").alias("_all_value")))
 
 
 def ledger_bank_share(ledger: DataFrame) -> DataFrame:
@@ -155,9 +178,9 @@ def ledger_category_value(ledger: DataFrame) -> DataFrame:
 
 def ledger_direction_conflicts(ledger: DataFrame) -> DataFrame:
     """Categories with at least one Credit and one Debit row, a data-quality flag."""
-    grouped = ledger.groupBy("category").agg(
-        F.count(F.when(_is(CREDIT), True)).alias("credit_count"),
-        F.count(F.when(_is(DEBIT), True)).alias("debit_count"),
+    grouped = _weighted(ledger).groupBy("category").agg(
+        _count(_is(CREDIT)).alias("credit_count"),
+        _count(_is(DEBIT)).alias("debit_count"),
     )
     conflicts = grouped.filter((F.col("credit_count") > 0) & (F.col("debit_count") > 0))
     return conflicts.orderBy(F.asc_nulls_first("category")).select(
@@ -166,34 +189,25 @@ def ledger_direction_conflicts(ledger: DataFrame) -> DataFrame:
 
 def ledger_weekday_activity(ledger: DataFrame) -> DataFrame:
     """Count and value per weekday, Monday = 1 to Sunday = 7."""
-    grouped = ledger.groupBy((F.weekday("transaction_date") + 1).alias("weekday_num")).agg(
-        F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("_value"),
+    grouped = _weighted(ledger).groupBy((F.weekday("transaction_date") + 1).alias("weekday_num")).agg(
+        _count().alias("txn_count"), F.sum("amount").alias("_value"),
         F.min("transaction_date").alias("_a_date"))
     return grouped.filter(F.col("weekday_num").isNotNull()).orderBy("weekday_num").select(
         F.col("weekday_num").cast("int"), F.date_format("_a_date", "EEEE").alias("weekday"),
         F.col("txn_count").cast("long"), money("_value").alias("txn_value"))
 
 
-def size_band(amount: F.Column, edges=DEFAULT_SIZE_EDGES) -> tuple[F.Column, F.Column]:
-    """(label, band order) of an amount for ascending lower edges; lower edges are inclusive."""
-    edges = list(edges)
-    label = F.when(amount < edges[0], f"Under {edges[0]}")
-    order = F.when(amount < edges[0], F.lit(0))
-    for i in range(1, len(edges)):
-        label = label.when(amount < edges[i], f"{edges[i - 1]}-{edges[i] - 1}")
-        order = order.when(amount < edges[i], F.lit(i))
-    label = label.when(amount >= edges[-1], f"{edges[-1]}+")
-    order = order.when(amount >= edges[-1], F.lit(len(edges)))
-    return label, order
-
-
-def ledger_size_bands(ledger: DataFrame, edges=DEFAULT_SIZE_EDGES) -> DataFrame:
-    """Count, value and share of all value per amount band, in band order."""
-    label, order = size_band(F.col("amount"), edges)
-    grouped = ledger.groupBy(order.alias("_order"), label.alias("size_band")).agg(
-        F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("_value"))
-    return grouped.filter(F.col("size_band").isNotNull()).crossJoin(_grand_totals(ledger)).orderBy("_order").select(
-        "size_band", F.col("txn_count").cast("long"), money("_value").alias("txn_value"),
+def size_band(amount: F.Column, edges: tuple[int, ...]) -> F.Column:
+    """Number of the lower edges that an amount has reached, its own edge included."""
+    return reduce(lambda reached, edge: reached + (amount >= edge).cast("int"), edges, F.lit(0))
+
+
+def ledger_size_bands(ledger: DataFrame, edges: tuple[int, ...] = DEFAULT_SIZE_EDGES) -> DataFrame:
+    """Count, value and share of all value per amount band, in band order. A rollup has its bands already."""
+    labels = [f"Under {edges[0]}", *(f"{low}-{high - 1}" for low, high in zip(edges, edges[1:])), f"{edges[-1]}+"]
+    grouped = _weighted(ledger, edges).groupBy("_band").agg(_count().alias("txn_count"), F.sum("amount").alias("_value"))
+    return grouped.filter(F.col("_band").isNotNull()).crossJoin(_grand_totals(ledger)).orderBy("_band").select(
+        F.element_at(F.array(*map(F.lit, labels)), F.col("_band") + 1).alias("size_band"), "txn_count", money("_value").alias("txn_value"),
         share_pct(F.col("_value"), F.col("_all_value")).alias("pct_of_value"))
 
 

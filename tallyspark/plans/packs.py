@@ -1,7 +1,7 @@
 """Report packs: several reports produced and stored in one run.
 
-Each report is written to its own Parquet folder under the pack's output
-folder and counted from what was written. Reports that build on customer
+Each report is written to its own Parquet folder in the run's folder and counted
+from what was written; all become current together (see ``sources.snapshots``). Reports that build on customer
 profiles share one written copy of them, so the posting feed is reduced to
 customer grain once per pack, and that written copy also cuts the plan's
 lineage: a lost executor recomputes from the stored profiles, not from the feed.
@@ -23,26 +23,23 @@ from tallyspark.operators import customers as C
 from tallyspark.operators import ledger as L
 from tallyspark.operators import transactions as T
 from tallyspark.plans.jobs import output_root
+from tallyspark.sources.snapshots import new_snapshot, publish_view
 from tallyspark.sources.tables import BankTables, read_ledger
 
 PACK_SCHEMA = "report_name string, row_count bigint"
 
 
 def store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing an earlier run) and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Write ``df`` to the new folder ``path`` and return the stored rows."""
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def _summary(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
+def _store_all(spark: SparkSession, run: str, reports: dict[str, DataFrame]) -> DataFrame:
+    counts = [(name, store(spark, df, posixpath.join(run, name)).count()) for name, df in reports.items()]
     return spark.createDataFrame(counts, PACK_SCHEMA)
 
 
-def _store_all(spark: SparkSession, root: str, reports: dict[str, DataFrame]) -> DataFrame:
-    counts = [(name, store(spark, df, posixpath.join(root, name)).count()) for name, df in reports.items()]
-    return _summary(spark, counts)
-
-
 LEDGER_REPORTS = {
     "ledger_scope": L.ledger_scope,
     "ledger_repeat_check": L.ledger_repeat_check,
@@ -60,21 +57,37 @@ LEDGER_REPORTS = {
 }
 
 
+#: Reports that need single ledger rows; all others follow from the rollup.
+ROW_REPORTS = ("ledger_repeat_check", "ledger_largest_transactions")
+
+
 def run_ledger_report_pack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store all thirteen flat-ledger reports; one summary row per report."""
+    """Store all thirteen flat-ledger reports; one summary row per report. The ledger is read three
+    times: for the rollup that most reports follow from, for repeated keys and for the largest rows."""
     ledger = read_ledger(spark, data_dir)
-    root = posixpath.join(output_root(spark, data_dir, out_dir), "ledger_reports")
-    return _store_all(spark, root, {name: report(ledger) for name, report in LEDGER_REPORTS.items()})
+    with new_snapshot(spark, posixpath.join(output_root(spark, data_dir, out_dir), "ledger_reports")) as run:
+        rollup = store(spark, L.ledger_rollup(ledger), posixpath.join(run, "_rollup"))
+        return _store_all(spark, run, {
+            name: report(ledger if name in ROW_REPORTS else rollup) for name, report in LEDGER_REPORTS.items()})
 
 
-def run_management_report_pack(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                               as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Store the eleven banking reports; one summary row per report."""
-    t = BankTables.from_dir(spark, data_dir)
-    root = posixpath.join(output_root(spark, data_dir, out_dir), "management_reports")
-    c360 = store(spark, C.customer_360(t.customers, t.accounts, t.txns, as_of), posixpath.join(root, "_profiles"))
-    activity = store(spark, C.customer_activity(c360, t.accounts, t.txns), posixpath.join(root, "_activity"))
-    return _store_all(spark, root, {
+def store_profiles(spark: SparkSession, t: BankTables, run: str, as_of) -> dict[str, DataFrame]:
+    """Store customer profiles in the folder ``run`` and, from the stored rows, activity and value labels."""
+    c360 = store(spark, C.customer_360(t.customers, t.accounts, t.txns, as_of), posixpath.join(run, "customer_360"))
+    return {
+        "customer_360": c360,
+        "customer_activity": store(spark, C.customer_activity(c360, t.accounts, t.txns), posixpath.join(run, "customer_activity")),
+        "customer_value_segment": store(spark, C.customer_value_segment(c360), posixpath.join(run, "customer_value_segment"))}
+
+
+def store_segments(spark: SparkSession, profiles: dict[str, DataFrame], run: str) -> DataFrame:
+    """Store the campaign segments that follow from stored profiles and labels."""
+    return store(spark, C.strategic_segments(*profiles.values()), posixpath.join(run, "strategic_segments"))
+
+
+def store_management_reports(spark: SparkSession, t: BankTables, c360: DataFrame, activity: DataFrame, run: str) -> DataFrame:
+    """Store the eleven banking reports in the folder ``run``; one summary row per report."""
+    return _store_all(spark, run, {
         "monthly_trend": T.monthly_trend(t.txns),
         "monthly_credit_debit_ratio": T.monthly_credit_debit_ratio(t.txns),
         "channel_performance": T.channel_performance(t.txns, t.accounts),
@@ -89,6 +102,16 @@ def run_management_report_pack(spark: SparkSession, data_dir: str, out_dir: str
     })
 
 
+def run_management_report_pack(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Store the eleven banking reports; one summary row per report."""
+    t = BankTables.from_dir(spark, data_dir)
+    with new_snapshot(spark, posixpath.join(output_root(spark, data_dir, out_dir), "management_reports")) as run:
+        c360 = store(spark, C.customer_360(t.customers, t.accounts, t.txns, as_of), posixpath.join(run, "_profiles"))
+        activity = store(spark, C.customer_activity(c360, t.accounts, t.txns), posixpath.join(run, "_activity"))
+        return store_management_reports(spark, t, c360, activity, run)
+
+
 def run_segmentation_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          as_of=DEFAULT_AS_OF) -> DataFrame:
     """Store profiles, activity labels, value labels and campaign segments; return the segments.
@@ -97,32 +120,24 @@ def run_segmentation_run(spark: SparkSession, data_dir: str, out_dir: str | None
     that stored copy, so all four agree with each other row for row.
     """
     t = BankTables.from_dir(spark, data_dir)
-    root = posixpath.join(output_root(spark, data_dir, out_dir), "segments")
-    c360 = store(spark, C.customer_360(t.customers, t.accounts, t.txns, as_of), posixpath.join(root, "customer_360"))
-    activity = store(spark, C.customer_activity(c360, t.accounts, t.txns), posixpath.join(root, "customer_activity"))
-    value = store(spark, C.customer_value_segment(c360), posixpath.join(root, "customer_value_segment"))
-    return store(spark, C.strategic_segments(c360, activity, value), posixpath.join(root, "strategic_segments"))
+    with new_snapshot(spark, posixpath.join(output_root(spark, data_dir, out_dir), "segments")) as run:
+        return store_segments(spark, store_profiles(spark, t, run, as_of), run)
 
 
 PUBLISHED_VIEWS = ("customer_360", "customer_activity", "customer_value_segment")
 
 
+def publish_customer_views(spark: SparkSession, run: str) -> DataFrame:
+    """Publish the three customer tables in the folder ``run`` as ``v_<name>`` views; one summary row per view."""
+    counts = [(f"v_{name}", publish_view(spark, f"v_{name}", posixpath.join(run, name)).count()) for name in PUBLISHED_VIEWS]
+    return spark.createDataFrame(counts, "view_name string, row_count bigint")
+
+
 def run_publish_views(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       as_of=DEFAULT_AS_OF) -> DataFrame:
     """Store the three customer tables and publish them as ``v_<name>`` views; republishing
-    replaces both the stored rows and the views. One summary row per view."""
+    replaces the views. One summary row per view."""
     t = BankTables.from_dir(spark, data_dir)
-    root = posixpath.join(output_root(spark, data_dir, out_dir), "published")
-    c360 = store(spark, C.customer_360(t.customers, t.accounts, t.txns, as_of), posixpath.join(root, "customer_360"))
-    tables = {
-        "customer_360": c360,
-        "customer_activity": store(spark, C.customer_activity(c360, t.accounts, t.txns),
-                                   posixpath.join(root, "customer_activity")),
-        "customer_value_segment": store(spark, C.customer_value_segment(c360),
-                                        posixpath.join(root, "customer_value_segment")),
-    }
-    counts = []
-    for name in PUBLISHED_VIEWS:
-        tables[name].createOrReplaceTempView(f"v_{name}")
-        counts.append((f"v_{name}", spark.table(f"v_{name}").count()))
-    return spark.createDataFrame(counts, "view_name string, row_count bigint")
+    with new_snapshot(spark, posixpath.join(output_root(spark, data_dir, out_dir), "published")) as run:
+        store_profiles(spark, t, run, as_of)
+    return publish_customer_views(spark, run)

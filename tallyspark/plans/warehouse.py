@@ -1,6 +1,7 @@
 """Warehouse jobs: typed loads with quarantine, tables laid out for access, and the nightly refresh.
 
-Every job replaces its own output, so running it again, also after a failure, gives the same tables.
+Every job writes new tables and switches over when all are complete, so running it again, also after
+a failure, gives the same tables, and queries that run meanwhile finish on the earlier ones.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.time import DEFAULT_AS_OF
-from tallyspark.operators.audits import PRIMARY_KEYS, REQUIRED_COLUMNS
+from tallyspark.operators.audits import PRIMARY_KEYS, REQUIRED_COLUMNS, integrity_audit
 from tallyspark.operators.postings import curated_transactions
-from tallyspark.plans.jobs import output_root, run_integrity_audit, store_split, stored_split
-from tallyspark.plans.packs import run_management_report_pack, run_publish_views, run_segmentation_run, store
+from tallyspark.plans.jobs import output_root, store_split, stored_split
+from tallyspark.plans.packs import (
+    publish_customer_views, store, store_management_reports, store_profiles, store_segments)
+from tallyspark.sources.snapshots import new_snapshot
 from tallyspark.sources.tables import BANK_ACCOUNTS, CUSTOMER_PROFILES, BankTables
 
 CUSTOMER_SCHEMA = "customer_id string, national_id string, birth_date date, city string, state string"
@@ -71,7 +74,7 @@ def store_transactions(spark: SparkSession, txns: DataFrame, path: str) -> DataF
     order = ["posting_month", "account_id", "transaction_code", "created_time", "transaction_id"]
     monthly = txns.withColumn("posting_month", F.date_format("created_time", "yyyy-MM"))
     ranged = monthly.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged.write.mode("overwrite").partitionBy("posting_month").parquet(path)
+    ranged.write.partitionBy("posting_month").parquet(path)
     return spark.read.schema(monthly.schema).parquet(path)
 
 
@@ -81,35 +84,55 @@ def _row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 
 def run_table_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store accounts for access by customer and transactions by month, account and code."""
-    t, root = BankTables.from_dir(spark, data_dir), posixpath.join(output_root(spark, data_dir, out_dir), "layout")
-    return _row_counts(spark, {
-        "accounts": store_accounts(spark, t.accounts, posixpath.join(root, "accounts")),
-        "transactions": store_transactions(spark, t.txns, posixpath.join(root, "transactions"))})
+    t = BankTables.from_dir(spark, data_dir)
+    with new_snapshot(spark, posixpath.join(output_root(spark, data_dir, out_dir), "layout")) as run:
+        return _row_counts(spark, {
+            "accounts": store_accounts(spark, t.accounts, posixpath.join(run, "accounts")),
+            "transactions": store_transactions(spark, t.txns, posixpath.join(run, "transactions"))})
 
 
 def run_curated_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the cleaned transactions table, replacing an earlier one, and return it."""
+    """Store the cleaned transactions table and return it."""
     t = BankTables.from_dir(spark, data_dir)
-    target = posixpath.join(output_root(spark, data_dir, out_dir), "curated_transactions")
-    return store(spark, curated_transactions(t.txns, t.accounts, t.codes), target)
+    with new_snapshot(spark, posixpath.join(output_root(spark, data_dir, out_dir), "curated_transactions")) as run:
+        return store(spark, curated_transactions(t.txns, t.accounts, t.codes), run)
+
+
+def store_warehouse(spark: SparkSession, t: BankTables, run: str) -> dict[str, DataFrame]:
+    """Store four extracts as typed tables in the folder ``run``, every row as it stands."""
+    return {
+        "customers": store(spark, typed(t.customers, CUSTOMER_SCHEMA), posixpath.join(run, "customers")),
+        "accounts": store_accounts(spark, typed(t.accounts, ACCOUNT_SCHEMA), posixpath.join(run, "accounts")),
+        "transaction_codes": store(spark, t.codes, posixpath.join(run, "transaction_codes")),
+        "transactions": store_transactions(spark, t.txns, posixpath.join(run, "transactions"))}
+
+
+def _warehouse_root(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    return posixpath.join(output_root(spark, data_dir, out_dir), "warehouse")
 
 
 def run_build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Store all four extracts as typed tables, every row as it stands, and publish the customer views."""
-    t, root = BankTables.from_dir(spark, data_dir), posixpath.join(output_root(spark, data_dir, out_dir), "warehouse")
-    tables = {
-        "customers": store(spark, typed(t.customers, CUSTOMER_SCHEMA), posixpath.join(root, "customers")),
-        "accounts": store_accounts(spark, typed(t.accounts, ACCOUNT_SCHEMA), posixpath.join(root, "accounts")),
-        "transaction_codes": store(spark, t.codes, posixpath.join(root, "transaction_codes")),
-        "transactions": store_transactions(spark, t.txns, posixpath.join(root, "transactions"))}
-    run_publish_views(spark, data_dir, out_dir, as_of)
-    return _row_counts(spark, tables)
+    """Store all four extracts as typed tables, every row as it stands, and publish the customer views.
+    The customer tables are computed from the stored ones."""
+    with new_snapshot(spark, _warehouse_root(spark, data_dir, out_dir)) as run:
+        tables = store_warehouse(spark, BankTables.from_dir(spark, data_dir), run)
+        counts = _row_counts(spark, tables)
+        store_profiles(spark, BankTables(*tables.values()), run, as_of)
+    publish_customer_views(spark, run)
+    return counts
 
 
 def run_nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Rebuild the warehouse, audit it, and refresh segments and reports; return the audit's rows."""
-    run_build_warehouse(spark, data_dir, out_dir, as_of)
-    audit = run_integrity_audit(spark, data_dir, out_dir)
-    run_segmentation_run(spark, data_dir, out_dir, as_of)
-    run_management_report_pack(spark, data_dir, out_dir, as_of)
+    """Rebuild the warehouse with its customer tables, segments, reports and audit; return the audit's rows.
+
+    The extracts are read once, into the new tables; all else is computed from these, and profiles
+    are built once. Everything becomes current together."""
+    with new_snapshot(spark, _warehouse_root(spark, data_dir, out_dir)) as run:
+        stored = BankTables(*store_warehouse(spark, BankTables.from_dir(spark, data_dir), run).values())
+        audit = store(spark, integrity_audit(stored.customers, stored.accounts, stored.codes, stored.txns).coalesce(1),
+                      posixpath.join(run, "integrity_audit"))
+        profiles = store_profiles(spark, stored, run, as_of)
+        store_segments(spark, profiles, run)
+        store_management_reports(spark, stored, profiles["customer_360"], profiles["customer_activity"], posixpath.join(run, "reports"))
+    publish_customer_views(spark, run)
     return audit

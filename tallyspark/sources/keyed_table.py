@@ -18,25 +18,26 @@ from pyspark.sql import DataFrame, SparkSession
 _PREFIX = "version="
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, its Hadoop path, and the JVM."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
+    fs, hpath, _ = file_system(spark, path)
     return fs.exists(hpath)
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
+    fs, hpath, _ = file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
 def versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Numbers of the complete versions of the table, ascending."""
-    fs, root, jvm = _fs(spark, table_dir)
+    fs, root, jvm = file_system(spark, table_dir)
     if not fs.exists(root):
         return []
     found = []

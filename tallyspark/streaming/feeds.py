@@ -36,7 +36,8 @@ from tallyspark.operators.upserts import TXN_COLUMNS, merge_latest
 from tallyspark.session import checkpoint_path
 from tallyspark.sources import keyed_table
 
-FILES_PER_BATCH = 1000  # new files that a load takes at once
+FILES_PER_BATCH = 1000  # new files that a batch takes at once
+ANY_AGE = "36500d"  # by default Spark skips files a week older than the newest one, also new arrivals
 
 
 def top_order() -> list:
@@ -51,16 +52,16 @@ def stream_home(spark: SparkSession, job: str, source: str) -> str:
     return checkpoint_path(spark, "streams", f"{job}-{tag}")
 
 
-def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, source: str) -> DataFrame:
     """The extract at ``source`` as a file stream with the schema of its current files.
 
     A folder extract is streamed as it is; new files dropped into it arrive as new
     micro-batches. A single-file extract is streamed from its folder, filtered to
-    its own name, since a file stream source watches folders.
+    its own name, since a file stream source watches folders. Files are known by their
+    path: one that arrives with an old date is read like any other.
     """
-    reader = spark.readStream.schema(spark.read.parquet(source).schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(spark.read.parquet(source).schema).option(
+        "maxFileAge", ANY_AGE).option("maxFilesPerTrigger", FILES_PER_BATCH)
     if keyed_table.is_dir(spark, source):
         return reader.parquet(source)
     folder, name = posixpath.split(source.rstrip("/"))
@@ -210,7 +211,7 @@ def load_txns_stream(spark: SparkSession, source: str, home: str) -> StreamingQu
     """Append the feed to a transactions table, each row of each file exactly once however often
     the load is stopped: the checkpoint knows the files that are done and the table's own log the
     batches. Rows without a required column go to the table's ``status=rejected`` part."""
-    rows = read_stream(spark, source, FILES_PER_BATCH).select(*TXN_COLUMNS, null_required().alias("reason"))
+    rows = read_stream(spark, source).select(*TXN_COLUMNS, null_required().alias("reason"))
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     return (rows.withColumn("status", status).writeStream.outputMode("append").format("parquet")
             .partitionBy("status").option("path", posixpath.join(home, "table"))

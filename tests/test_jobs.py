@@ -11,6 +11,7 @@ from tallyspark.operators import customers as C
 from tallyspark.operators.upserts import TXN_UPSERT_LATEST_SQL
 from tallyspark.plans import jobs as J
 from tallyspark.plans import reports as R
+from tallyspark.sources.snapshots import current_table
 from tests.oracle import assert_same_rows, duckdb_rows
 
 
@@ -95,7 +96,7 @@ def test_segmentation_run_stores_four_consistent_tables(spark, sf001):
     assert_same_rows(packs.run_segmentation_run(spark, sf001, out), sf001, C.STRATEGIC_SEGMENTS_SQL)
     for name, sql in (("customer_360", C.CUSTOMER_360_SQL), ("customer_activity", C.CUSTOMER_ACTIVITY_SQL),
                       ("customer_value_segment", C.CUSTOMER_VALUE_SEGMENT_SQL)):
-        assert_same_rows(spark.read.parquet(f"{out}/segments/{name}"), sf001, sql)
+        assert_same_rows(current_table(spark, f"{out}/segments", name), sf001, sql)
 
 
 def test_report_packs_store_every_report_in_full(spark, sf001):
@@ -109,7 +110,7 @@ def test_report_packs_store_every_report_in_full(spark, sf001):
     assert len(mgmt) == 11
     for name, n in mgmt.items():
         assert n == getattr(R, f"run_{name}")(spark, sf001).count()
-    assert_same_rows(spark.read.parquet(f"{out}/management_reports/geographic_performance"), sf001,
+    assert_same_rows(current_table(spark, f"{out}/management_reports", "geographic_performance"), sf001,
                      C.GEOGRAPHIC_PERFORMANCE_SQL)
 
 
@@ -120,7 +121,7 @@ def test_publish_views_twice_gives_the_job_rows(spark, sf001):
     summary = {r["view_name"]: r["row_count"] for r in packs.run_publish_views(spark, sf001, out).collect()}
     for name, sql in (("customer_360", C.CUSTOMER_360_SQL), ("customer_activity", C.CUSTOMER_ACTIVITY_SQL),
                       ("customer_value_segment", C.CUSTOMER_VALUE_SEGMENT_SQL)):
-        view = spark.table(f"v_{name}")
+        view = spark.newSession().table(f"v_{name}")
         assert summary[f"v_{name}"] == view.count()
         assert_same_rows(view, sf001, sql)
 

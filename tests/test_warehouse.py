@@ -9,16 +9,20 @@ import subprocess
 import sys
 import tempfile
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark.operators import ledger as L
 from tallyspark.operators import postings as N
 from tallyspark.plans import jobs as J
+from tallyspark.plans import packs as K
 from tallyspark.plans import reports as R
 from tallyspark.plans import streams as P
 from tallyspark.plans import warehouse as W
 from tallyspark.sources.csv_files import read_csv_extract
+from tallyspark.sources.snapshots import NoSnapshot, current_table, new_snapshot
 from tests.oracle import assert_same_rows
 
 REPORTS = {
@@ -73,13 +77,47 @@ def test_warehouse_tables_hold_all_rows_and_split_busy_accounts(spark, odd_dir):
     extracts = {"customers": "customer_profiles", "accounts": "bank_accounts", "transaction_codes": "txn_codes", "transactions": "account_txns"}
     assert counts == {name: spark.read.parquet(f"{odd_dir}/{extract}.parquet").count() for name, extract in extracts.items()}
     feed = spark.read.parquet(f"{odd_dir}/account_txns.parquet")
-    stored = spark.read.parquet(f"{out}/warehouse/transactions")
+    stored = current_table(spark, f"{out}/warehouse", "transactions")
     assert stored.select(feed.columns).exceptAll(feed).count() == 0
     assert stored.where("posting_month != date_format(created_time, 'yyyy-MM')").count() == 0
     busiest = stored.groupBy("account_id").count().orderBy(F.desc("count")).first()["account_id"]
     assert stored.where(F.col("account_id") == busiest).select(F.input_file_name()).distinct().count() > 1
 
 
+def test_jobs_that_run_at_once_all_succeed(spark, odd_dir):
+    out = tempfile.mkdtemp(prefix="at-once-")
+    jobs = [K.run_management_report_pack, W.run_nightly_refresh, K.run_management_report_pack]
+    with ThreadPoolExecutor(3) as pool:
+        counts = [rows.result().count() for rows in [pool.submit(job, spark, odd_dir, out) for job in jobs]]
+    assert counts[0] == counts[2] == 11 and counts[1] > 0
+    assert current_table(spark, f"{out}/warehouse", "reports/monthly_trend").count() == current_table(
+        spark, f"{out}/management_reports", "monthly_trend").count()
+
+
+def test_a_stopped_run_leaves_the_last_tables(spark):
+    root = tempfile.mkdtemp(prefix="stopped-")
+    with pytest.raises(NoSnapshot):
+        current_table(spark, root, "numbers")
+    with new_snapshot(spark, root) as run:
+        spark.range(3).write.parquet(f"{run}/numbers")
+    before = current_table(spark, root, "numbers")
+    with pytest.raises(ZeroDivisionError), new_snapshot(spark, root) as run:
+        spark.range(5).write.parquet(f"{run}/numbers")
+        1 / 0
+    assert current_table(spark, root, "numbers").count() == 3
+    with new_snapshot(spark, root) as run:
+        spark.range(7).write.parquet(f"{run}/numbers")
+    assert (before.count(), current_table(spark, root, "numbers").count()) == (3, 7)  # a running query keeps its tables
+
+
+def test_ledger_reports_but_two_follow_from_one_pass(spark, odd_dir):
+    ledger = spark.read.parquet(f"{odd_dir}/flat_ledger.parquet")
+    rollup = L.ledger_rollup(ledger)
+    for name, report in K.LEDGER_REPORTS.items():
+        if name not in K.ROW_REPORTS:
+            assert report(rollup).collect() == report(ledger).collect(), name
+
+
 def _landing(spark, rows) -> str:
     landing = tempfile.mkdtemp(prefix="landing-")
     rows.write.parquet(posixpath.join(landing, "account_txns.parquet"))
@@ -106,6 +144,24 @@ def test_a_load_goes_on_where_it_stopped(spark, sf0001):
         assert_same_rows(P.run_resume_txn_load(spark, landing), landing, J.LOAD_ACCOUNT_TXNS_SQL)
 
 
+STREAMS = [P.run_resume_txn_load, P.run_stream_monthly_trend, P.run_stream_channel_totals, P.run_stream_account_last_activity,
+           P.run_stream_dedup_feed, P.run_stream_late_arrivals, P.run_stream_current_txns, P.run_stream_top_postings]
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_files_dated_long_ago_are_read_once(spark, sf0001, job):
+    feed = spark.read.parquet(f"{sf0001}/account_txns.parquet")
+    landing = _landing(spark, feed.limit(500))
+    job(spark, landing)
+    known = set(os.listdir(f"{landing}/account_txns.parquet"))
+    feed.exceptAll(feed.limit(500)).write.mode("append").parquet(f"{landing}/account_txns.parquet")
+    for name in set(os.listdir(f"{landing}/account_txns.parquet")) - known:
+        os.utime(f"{landing}/account_txns.parquet/{name}", (1_600_000_000, 1_600_000_000))
+    for _ in range(2):
+        found = job(spark, landing)
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, job(spark, sf0001).collect()))
+
+
 def test_clean_and_empty_feeds_give_no_rejects(spark, sf0001):
     tables = {name: spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("customer_profiles", "bank_accounts", "txn_codes", "account_txns")}
     clean = J.accepted_txns(spark, _classified(spark, sf0001))
