@@ -30,7 +30,7 @@ FEWEST = 3  # occurrences of a word
 DROPPED = 97  # one in so many words loses a letter
 COUNTERS = 32  # letter counts; letters whose code points differ by a multiple of 32 share one
 CELL = 20_000  # words that a task holds, on average
-SAMPLE = 2000  # words of each length that the tops of the trees are cut from
+SAMPLE = 1000  # words of each length that the tops of the trees are cut from
 LONGEST = 64  # letters of a word whose tree is cut; longer words are few and lie in one cell for each length
 LEAF = 12
 HELD = 500_000  # distinct words that a task counts before it passes them on
