@@ -350,3 +350,48 @@ SELECT dimension, num_groups, CAST(mn AS DECIMAL(38,2)) AS min_value, CAST(mx AS
        CASE WHEN mn > 0 THEN {ratio_sql('(mx - mn) * 100', 'mn')} END AS spread_pct
 FROM s
 """
+
+
+DRILLDOWN = ("month", "branch", "bank", "payment_method", "category")
+
+
+def _levels() -> F.Column:
+    """One struct for each subset of the dimensions: its name, and the dimensions outside it null."""
+    subsets = [[d for i, d in enumerate(DRILLDOWN) if mask >> i & 1] for mask in range(1 << len(DRILLDOWN))]
+    return F.explode(F.array(*(F.struct(F.lit(",".join(own)).alias("split_by"), *(
+        (F.col(d) if d in own else F.lit(None).cast("string")).alias(d) for d in DRILLDOWN)) for own in subsets)))
+
+
+def ledger_drilldown(ledger: DataFrame) -> DataFrame:
+    """Figures for every combination of month, branch, bank, method and category, with all subtotals.
+
+    The ledger is reduced to the finest cells once; all 32 levels follow from these. A customer who
+    occurs in one cell only, as nearly all do, counts there and in all its subtotals. Only the cells
+    of other customers are repeated for each level, to count these customers once."""
+    value = lambda kind: F.sum(F.when(_is(kind), F.col("amount")))
+    cells = ledger.withColumn("month", month_text("transaction_date")).groupBy(*DRILLDOWN, "customer_id").agg(
+        F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("txn_value"), value(CREDIT).alias("credit_value"), value(DEBIT).alias("debit_value"))
+    recurring = cells.groupBy("customer_id").agg(F.count(F.lit(1)).alias("cells")).where("cells > 1 and customer_id is not null")
+    marked = cells.join(recurring, "customer_id", "left")
+    once = F.col("cells").isNull() & F.col("customer_id").isNotNull()
+    sums = ("txn_count", "txn_value", "credit_value", "debit_value", "num_customers")
+    finest = marked.groupBy(*DRILLDOWN).agg(*(F.sum(c).alias(c) for c in sums[:-1]), F.count(F.when(once, 1)).alias("num_customers"))
+    levels = finest.select(_levels().alias("level"), *sums)
+    repeated = marked.where("cells is not null").select(_levels().alias("level"), "customer_id").distinct().groupBy("level").agg(
+        F.count(F.lit(1)).alias("num_customers"))
+    empty = [F.lit(None).cast("decimal(18,2)")] * 3
+    rows = levels.union(repeated.select("level", F.lit(0), *empty, "num_customers")).groupBy("level").agg(*(F.sum(c).alias(c) for c in sums))
+    return rows.select("level.*", "txn_count", money("txn_value").alias("txn_value"), *(
+        money(F.coalesce(c, F.lit(0))).alias(c) for c in ("credit_value", "debit_value")), "num_customers")
+
+
+LEDGER_DRILLDOWN_SQL = """
+WITH l AS (SELECT *, strftime(transaction_date, '%Y-%m') AS month FROM flat_ledger)
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(branch) = 0 THEN 'branch' END,
+    CASE WHEN grouping(bank) = 0 THEN 'bank' END, CASE WHEN grouping(payment_method) = 0 THEN 'payment_method' END,
+    CASE WHEN grouping(category) = 0 THEN 'category' END) AS split_by,
+  month, branch, bank, payment_method, category, count(*) AS txn_count, sum(amount) AS txn_value,
+  coalesce(sum(amount) FILTER (WHERE transaction_type = 'Credit'), 0) AS credit_value,
+  coalesce(sum(amount) FILTER (WHERE transaction_type = 'Debit'), 0) AS debit_value, count(DISTINCT customer_id) AS num_customers
+FROM l GROUP BY CUBE (month, branch, bank, payment_method, category)
+"""

@@ -34,6 +34,11 @@ def curated_transactions(txns: DataFrame, accounts: DataFrame, codes: DataFrame)
     """Each posting with its direction and code in standard form, the code's label, and the owner and
     type of its account. Directions and codes match whatever their case and surrounding spaces, but a
     code that matches exactly comes first. What matches nothing is null; no posting is left out."""
+    return curated_deliveries(txns, accounts, codes).drop("received_time")
+
+
+def curated_deliveries(txns: DataFrame, accounts: DataFrame, codes: DataFrame) -> DataFrame:
+    """The rows of ``curated_transactions`` with the time at which each was received."""
     named = codes.groupBy("transaction_code").agg(F.min("label").alias("label"))
     exact = named.select(F.col("transaction_code").alias("_exact"), F.struct("transaction_code", "label").alias("_exact_code"))
     alike = named.groupBy(_plain("transaction_code").alias("_plain")).agg(
@@ -45,7 +50,7 @@ def curated_transactions(txns: DataFrame, accounts: DataFrame, codes: DataFrame)
     return rows.select(
         "transaction_id", "account_id", "customer_id", "account_type", "linked_transaction_id", "created_time",
         F.when(kind == "credit", "Credit").when(kind == "debit", "Debit").alias("transaction_type"),
-        code["transaction_code"].alias("transaction_code"), code["label"].alias("label"), "amount", "channel")
+        code["transaction_code"].alias("transaction_code"), code["label"].alias("label"), "amount", "channel", "received_time")
 
 
 def match_transfers(txns: DataFrame, accounts: DataFrame) -> DataFrame:

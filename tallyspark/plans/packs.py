@@ -71,6 +71,12 @@ def run_ledger_report_pack(spark: SparkSession, data_dir: str, out_dir: str | No
             name: report(ledger if name in ROW_REPORTS else rollup) for name, report in LEDGER_REPORTS.items()})
 
 
+def run_ledger_drilldown(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the table behind drill-down dashboards over the ledger and return it."""
+    with new_snapshot(spark, posixpath.join(output_root(spark, data_dir, out_dir), "ledger_drilldown")) as run:
+        return store(spark, L.ledger_drilldown(read_ledger(spark, data_dir)), run)
+
+
 def store_profiles(spark: SparkSession, t: BankTables, run: str, as_of) -> dict[str, DataFrame]:
     """Store customer profiles in the folder ``run`` and, from the stored rows, activity and value labels."""
     c360 = store(spark, C.customer_360(t.customers, t.accounts, t.txns, as_of), posixpath.join(run, "customer_360"))

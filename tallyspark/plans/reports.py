@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark.functions.time import DEFAULT_AS_OF
 from tallyspark.operators import accounts as A
 from tallyspark.operators import audits as Q
+from tallyspark.operators import balances as B
 from tallyspark.operators import customers as C
 from tallyspark.operators import ledger as L
 from tallyspark.operators import postings as N
@@ -170,6 +171,16 @@ def run_unusual_postings(spark: SparkSession, data_dir: str, factor: int = 20) -
     return N.unusual_postings(_tables(spark, data_dir).txns, factor)
 
 
+def run_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return B.daily_balances(t.txns, t.accounts)
+
+
+def run_loan_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return B.loan_arrears(t.txns, t.accounts)
+
+
 # Flat ledger
 
 def _ledger_job(report):

@@ -18,8 +18,11 @@ from tallyspark.operators.postings import curated_transactions
 from tallyspark.plans.jobs import output_root, store_split, stored_split
 from tallyspark.plans.packs import (
     publish_customer_views, store, store_management_reports, store_profiles, store_segments)
+from tallyspark.sources.csv_files import checked_csv_extract
+from tallyspark.sources.keyed_table import exists
 from tallyspark.sources.snapshots import new_snapshot
 from tallyspark.sources.tables import BANK_ACCOUNTS, CUSTOMER_PROFILES, BankTables
+from tallyspark.streaming.feeds import TXN_SCHEMA
 
 CUSTOMER_SCHEMA = "customer_id string, national_id string, birth_date date, city string, state string"
 ACCOUNT_SCHEMA = ("account_id string, customer_id string, account_type string, creation_date date, account_status string, "
@@ -136,3 +139,31 @@ def run_nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
         store_management_reports(spark, stored, profiles["customer_360"], profiles["customer_activity"], posixpath.join(run, "reports"))
     publish_customer_views(spark, run)
     return audit
+
+
+CODE_SCHEMA = "transaction_code string, label string, account_type string, transaction_type string, channel string"
+#: Files of a folder of CSV extracts, in the order of the warehouse's tables, with names that each may have.
+CSV_FILES = ((("customer_profiles.csv",), CUSTOMER_SCHEMA), (("bank_accounts.csv",), ACCOUNT_SCHEMA),
+             (("transaction_codes.csv", "dim_transaction_codes.csv"), CODE_SCHEMA), (("account_transactions.csv",), TXN_SCHEMA))
+
+
+def load_csv_folder(spark: SparkSession, csv_dir: str, out_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild the warehouse in ``out_dir`` from a folder of four CSV extracts and return view ``v_customer_360``.
+
+    Rows with a value that doesn't fit its column's type, or with a wrong number of fields, go to the
+    table ``quarantine`` with their reason and fields; all others are loaded as they stand. Tables and
+    views change together at the end, so loading a folder again gives the same rows."""
+    with new_snapshot(spark, posixpath.join(out_dir, "warehouse")) as run:
+        tables, rejected = [], []
+        for names, schema in CSV_FILES:
+            path = next((p for p in (posixpath.join(csv_dir, name) for name in names) if exists(spark, p)), posixpath.join(csv_dir, names[0]))
+            staged = posixpath.join(run, "_checked", names[0].removesuffix(".csv"))
+            store_split(checked_csv_extract(spark, path, schema), staged)
+            split = spark.read.schema(f"{schema}, reason string, written string, status string").parquet(staged)
+            tables.append(split.where("status = 'accepted'").drop("reason", "written", "status"))
+            rejected.append(split.where("status = 'rejected'").select(F.lit(names[0]).alias("file_name"), "reason", "written"))
+        store(spark, reduce(DataFrame.union, rejected), posixpath.join(run, "quarantine"))
+        stored = store_warehouse(spark, BankTables(*tables), run)
+        store_profiles(spark, BankTables(*stored.values()), run, as_of)
+    publish_customer_views(spark, run)
+    return spark.table("v_customer_360")

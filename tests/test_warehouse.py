@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark.operators import balances as B
 from tallyspark.operators import ledger as L
 from tallyspark.operators import postings as N
 from tallyspark.plans import jobs as J
@@ -26,6 +27,8 @@ from tallyspark.sources.snapshots import NoSnapshot, current_table, new_snapshot
 from tests.oracle import assert_same_rows
 
 REPORTS = {
+    "daily_balances": (R.run_daily_balances, B.DAILY_BALANCES_SQL),
+    "ledger_drilldown": (K.run_ledger_drilldown, L.LEDGER_DRILLDOWN_SQL),
     "curated_transactions": (W.run_curated_transactions, N.CURATED_TRANSACTIONS_SQL),
     "match_transfers": (R.run_match_transfers, N.MATCH_TRANSFERS_SQL),
     "account_statements": (R.run_account_statements, N.ACCOUNT_STATEMENTS_SQL),
@@ -42,6 +45,26 @@ def test_postings_reports_match_reference(spark, sf0001, odd_dir, name):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
 
 
+def test_arrears_count_instalments_due_while_the_feed_ran(spark):
+    day, time = dt.date, dt.datetime
+    accounts = [  # id, type, opened, status, amount, term, rate
+        ("even", "Loan", day(2024, 1, 31), "Active", 1200, 12.0, 0.0), ("level", "Loan", day(2023, 11, 5), "Active", 1000, 4.0, 12.0),
+        ("new", "Loan", day(2024, 3, 1), "Active", 500, 6.0, 5.0), ("unknown", "Loan", day(2024, 1, 1), "Active", None, 6.0, 5.0),
+        ("closed", "Loan", day(2024, 1, 1), "Inactive", 1200, 12.0, 0.0), ("savings", "Savings", day(2024, 1, 1), "Active", None, None, None)]
+    posts = [("a", "even", time(2024, 1, 1), "LOAN_INSTAL", 90, 1), ("a", "even", time(2024, 1, 1), "LOAN_INSTAL", 150, 2), ("b", "even", time(2024, 3, 9), "FEE", 7, 1)]
+    accounts = spark.createDataFrame(accounts + accounts[:1], "account_id string, account_type string, creation_date date, account_status string, "
+                                     "loan_amount int, term_months double, interest_rate double").withColumn("customer_id", F.lit("c"))
+    txns = spark.createDataFrame(posts, "transaction_id string, account_id string, created_time timestamp_ntz, transaction_code string, amount int, n int")
+    txns = txns.selectExpr("*", "timestamp_ntz'2024-04-01' + make_dt_interval(n) as received_time", "'x' as linked_transaction_id",
+                           "'Credit' as transaction_type", "'ATM' as channel")
+    found = {r["account_id"]: r for r in B.loan_arrears(txns, accounts).collect()}
+    assert sorted(found) == ["even", "level", "new", "unknown"]
+    level = 1000 * 0.01 / (1 - 1.01 ** -4)
+    got = {name: (r["instalments_due"], float(r["amount_paid"]), r["arrears"] and round(r["arrears"], 6)) for name, r in found.items()}
+    # The feed runs from January to March: instalments 1 and 2 of one loan, 2 to 4 of another, none of a new one.
+    assert got == {"even": (2, 150.0, 50.0), "level": (3, 0.0, round(3 * level, 6)), "new": (0, 0.0, 0.0), "unknown": (None, 0.0, None)}
+
+
 def test_customers_that_break_a_rule_are_quarantined(spark):
     day = dt.date(1990, 1, 2)
     rows = [("a", "N1", day, "Rome", None), ("a", "N1", day, "Rome", None), ("b", "N2", day, "Rome", None), ("b", "N2", day, "Oslo", None),
