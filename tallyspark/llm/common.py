@@ -69,6 +69,15 @@ def in_ordered_parts(rows: DataFrame, *order: str) -> DataFrame:
         .withColumn("_row", F.monotonically_increasing_id()))
 
 
+def sampled_texts(rows: DataFrame, text: str, size: int) -> list[str]:
+    """``size`` different texts, chosen by a hash of their content, so reruns choose the same. Tasks first
+    send hashes only, and then just the texts that are chosen."""
+    hashed = rows.select(F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(size).agg(F.max("hash")).first()[0]
+    chosen = hashed.where(F.col("hash") <= F.lit(last).cast("long")).groupBy("hash").agg(F.min("text").alias("text"))
+    return [r["text"] for r in chosen.orderBy("hash").collect()]
+
+
 def free_name(rows: DataFrame, stem: str) -> str:
     """A column name that ``rows`` does not have yet."""
     taken = {c.lower() for c in rows.columns}

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import fit_softmax, read_documents, softmax
+from tallyspark.llm.common import fit_softmax, read_documents, sampled_texts, softmax
 
 #: Common notices of each licence family.
 NOTICES = {
@@ -133,10 +133,9 @@ def train(paragraphs: list[str]) -> Classifier:
 
 
 def train_on(documents: DataFrame) -> Classifier:
-    """Train with at most 4000 paragraphs of up to 2000 characters, chosen by a hash of their text."""
+    """Train with at most 4000 different paragraphs of up to 2000 characters, chosen by a hash of their text."""
     paragraph = documents.select(F.explode(F.split("text", "\n")).alias("paragraph")).where("length(paragraph) between 1 and 2000")
-    sample = paragraph.orderBy(F.xxhash64("paragraph"), "paragraph").limit(SAMPLE)
-    return train([r["paragraph"] for r in sample.collect()])
+    return train(sampled_texts(paragraph, "paragraph", SAMPLE))
 
 
 @cache

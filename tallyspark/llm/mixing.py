@@ -18,8 +18,9 @@ WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK_WORDS = 128
 SLOTS_A_ROW = 10_000
-#: Primes for the permutations. Four of them multiply to more than any block count.
-PRIMES = (1000003, 1000033, 1000037, 1000039)
+#: Primes for the permutations, far apart. Four of them multiply to more than any block count.
+PRIMES = (1000003, 1234577, 1456789, 1618033, 1777771, 2000003, 2222243, 2618039)
+SCATTER = 0.382  # the step, as a share of all blocks, that spreads any number of draws most evenly
 
 
 def words(text: Column) -> Column:
@@ -50,7 +51,8 @@ def _targets(sources: DataFrame) -> DataFrame:
 
 def _slots(sources: DataFrame, shards: int) -> DataFrame:
     """One row per slot of the mix: its shard, its place there, its source and block."""
-    prime = F.coalesce(*(F.when(F.col("blocks") % p != 0, F.lit(p)) for p in PRIMES))
+    uneven = lambda p: F.abs(F.least(p % F.col("blocks"), F.col("blocks") - p % F.col("blocks")) / F.col("blocks") - SCATTER)
+    prime = F.array_min(F.array(*(F.when(F.col("blocks") % p != 0, F.struct(uneven(F.lit(p)).alias("uneven"), F.lit(p).alias("prime"))) for p in PRIMES)))["prime"]
     rows = sources.where("slots > 0").select(
         "source_no", "blocks", "slots", prime.alias("prime"),
         F.explode(F.expr(f"sequence(0L, (slots - 1) div {SLOTS_A_ROW})")).alias("piece"))
@@ -71,7 +73,7 @@ def plan_mix(documents: DataFrame, shards: int = 64) -> tuple[DataFrame, DataFra
     ordered last. Repeated rows count each time. Other columns are ignored; an empty table
     gives empty frames. No document is taken more than three times.
     """
-    sized = documents.select("doc_id", "source", words(F.col("text")).alias("size"))
+    sized = documents.select("doc_id", "source", words(F.col("text")).alias("size"), F.xxhash64("text").alias("content"))
     placed = in_ordered_parts(sized, "source", "doc_id")
     partial = placed.groupBy("_part", "source").agg(F.sum("size").alias("part_size"))
     sources = _targets(partial.groupBy("source").agg(F.sum("part_size").alias("source_size")))
@@ -84,7 +86,7 @@ def plan_mix(documents: DataFrame, shards: int = 64) -> tuple[DataFrame, DataFra
     offsets = partial.withColumn("offset", F.coalesce(F.sum("part_size").over(earlier), F.lit(0))).alias("p")
     offsets = offsets.join(sources.alias("s"), F.expr("p.source <=> s.source")).select(
         "_part", "p.source", "offset", "source_no", "source_size", "target")
-    inside = Window.partitionBy("_part", "source").orderBy("doc_id", "_row")
+    inside = Window.partitionBy("_part", "source").orderBy("doc_id", "content", "_row")
     located = placed.withColumn("end", F.sum("size").over(inside)).alias("d").join(
         offsets.alias("o"), F.expr("d._part = o._part and d.source <=> o.source")).select(
         "_row", "doc_id", "size", "source_no", "source_size", "target",

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import fit_softmax, read_documents, softmax
+from tallyspark.llm.common import fit_softmax, read_documents, sampled_texts, softmax
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = len(KINDS) + 1  # 0 is no personal data
@@ -227,10 +227,10 @@ def field_spans(text: str, known: list[Span], weights: np.ndarray) -> list[Span]
 
 
 def learn_from(documents: DataFrame) -> np.ndarray:
-    """The field's weights, learned from at most 2000 documents with digits or an @ sign, of up to
+    """The field's weights, learned from at most 2000 different documents with digits or an @ sign, of up to
     20,000 characters each, chosen by a hash of their text. With no such document, all are 0."""
     sample = documents.where(F.col("text").rlike("[0-9@]") & (F.length("text") <= LEARN_LENGTH)).select("text")
-    return learn_field([r["text"] for r in sample.orderBy(F.xxhash64("text"), "text").limit(LEARN_FROM).collect()])
+    return learn_field(sampled_texts(sample, "text", LEARN_FROM))
 
 
 def find_personal_data(text: Column, weights: np.ndarray) -> Column:

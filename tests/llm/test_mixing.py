@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tallyspark.llm.mixing import BLOCK_WORDS, mix_documents, plan_mix
+from tallyspark.llm.mixing import BLOCK_WORDS, _slots, mix_documents, plan_mix
 
 from .rows import documents, odd_rows, prose, with_clashing_columns
 
@@ -70,3 +70,19 @@ def test_odd_rows_and_empty_tables(spark):
     assert planned.count() == len(odd_rows()) and planned.where("taken > 3 * size or taken is null").count() == 0
     assert plan_mix(rows.limit(0))[0].count() == 0 and mix_documents(rows.limit(0)).count() == 0
     assert mix_documents(rows).where("doc_id = 2").count() == 1
+
+
+def test_part_of_a_source_is_drawn_from_all_over_it(spark):
+    sizes = [6, 333_334, 500_001, 1_000_002]
+    sources = spark.createDataFrame([(i, blocks, blocks // 2) for i, blocks in enumerate(sizes)], "source_no int, blocks long, slots long")
+    drawn = _slots(sources, 4).join(sources, "source_no")
+    assert drawn.select("source_no", "block").distinct().count() == sum(n // 2 for n in sizes)
+    tenths = drawn.where("blocks > 6").groupBy("source_no", F.floor(F.col("block") * 10 / F.col("blocks")).alias("tenth")).agg(
+        (F.count(F.lit(1)) / F.first("slots")).alias("share"))
+    assert all(0.09 < r["share"] < 0.11 for r in tenths.collect()) and tenths.count() == 30
+
+
+def test_documents_with_one_id_are_ordered_by_content(spark):
+    rows = [(1, f"{'word ' * (40 + i)}{i}", None, "big") for i in range(60)] + [(2, "small " * 100, None, "small")]
+    plans = [sorted(map(tuple, plan_mix(documents(spark, part).repartition(n))[0].collect())) for part, n in ((rows, 3), (rows[::-1], 7))]
+    assert plans[0] == plans[1]
