@@ -22,7 +22,7 @@ from tallyspark.plans import packs as K
 from tallyspark.plans import reports as R
 from tallyspark.plans import streams as P
 from tallyspark.plans import warehouse as W
-from tallyspark.sources.csv_files import read_csv_extract
+from tallyspark.sources.csv_files import checked_csv_extract, profile_extracts, read_csv_extract
 from tallyspark.sources.snapshots import NoSnapshot, current_table, new_snapshot
 from tests.oracle import assert_same_rows
 
@@ -93,6 +93,24 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
         ("NA", 1.5, "Branch,ATM"), ('say "hi"', None, None), ("x", 2.0, "null")]
 
 
+def test_csv_rows_that_do_not_fit_are_told_apart(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('day,note,amount\n2024-01-31,"two\nlines, ""quoted""",1.5\n2024-02-30, NA ,2\n,,\n2024-01-01,short\n2024-01-02,x,n/a\n')
+    path = os.fspath(tmp_path / "a.csv")
+    rows = checked_csv_extract(spark, path, "note string, amount decimal(18,2), day date").collect()
+    assert [(r["note"], r["reason"]) for r in rows] == [
+        ('two\nlines, "quoted"', None), (" NA ", "day is no date"), (None, None), ("short", "wrong number of fields"), ("x", "amount is no decimal(18,2)")]
+    assert all((r["reason"] is None) == (r["written"] is None) for r in rows)
+
+
+def test_csv_types_are_those_that_all_values_fit(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("code,n,x,day,at,none,big\n007,-5,1,2024-01-31,2024-01-31 10:00:00,,9223372036854775808\n8,12,2.5,,,,1\n8,0,3,2024-02-29,2024-02-01 09:30:00.5,,1\n")
+    path = os.fspath(tmp_path / "a.csv")
+    found = {r["column_name"]: tuple(r)[2:] for r in profile_extracts(spark, {"a": path}).collect()}
+    assert found == {"code": ("string", 0, 2), "n": ("bigint", 0, 3), "x": ("double", 0, 3), "day": ("date", 1, 2),
+                     "at": ("timestamp", 1, 2), "none": ("string", 3, 0), "big": ("double", 0, 2)}
+    assert [kind for _, kind in read_csv_extract(spark, path).dtypes] == ["string", "bigint", "double", "date", "timestamp_ntz", "string", "double"]
+
+
 def test_warehouse_tables_hold_all_rows_and_split_busy_accounts(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="warehouse-")
     for _ in range(2):
