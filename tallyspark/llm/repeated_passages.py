@@ -1,7 +1,7 @@
-"""Remove passages that an earlier document already has, by induced sorting of sampled suffixes.
+"""Remove passages that an earlier document already has, by hashes of sampled strings.
 
 Every string of 50 bytes is a window of the text. Sorting the suffixes at all windows would need
-many times the input in disk, so only sampled suffixes are sorted: of each window, the place
+many times the input in disk, so only sampled places are named: of each window, the place
 where a 20-byte string has the smallest hash. Equal windows have it at the same place, so they
 meet under its name. A sampled suffix stands for the run of windows that share it:
 
@@ -53,9 +53,9 @@ def _sample_hash(words: np.ndarray, at: np.ndarray | slice) -> np.ndarray:
     return _mix(head * np.uint64(0xBF58476D1CE4E5B9) + shifted(12))
 
 
-def _span_hash(words: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Hash of strings of 20 to 80 bytes, by four samples that cover them."""
-    hashed = length.astype(np.uint64)
+def _span_hash(words: np.ndarray, start: np.ndarray, length: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Hash of strings of 20 to 80 bytes, by four samples that cover them. Each ``seed`` gives another hash."""
+    hashed = length.astype(np.uint64) + np.uint64(seed << 32)
     for i in range(4):
         hashed = _mix(hashed * np.uint64(0x9E3779B97F4A7C15) + _sample_hash(words, start + np.minimum(i * SAMPLE, length - SAMPLE)))
     return hashed
@@ -111,7 +111,8 @@ class Bucket:
             block = (self.anchor - self.high) // size
             name = _span_hash(self.words, self.anchor - block * size, np.full(len(block), WINDOW - size + 1))
             name = _mix(name + block.astype(np.uint64))
-        covers = _span_hash(self.words, self.low, self.high - self.low + WINDOW)
+        # Where a name is of a whole window, its context is the same string: only another hash tells more.
+        covers = _span_hash(self.words, self.low, self.high - self.low + WINDOW, seed=1)
         return name & NAME, _mix(covers + (self.anchor - self.low).astype(np.uint64)) & NAME
 
     def groups(self, level: int) -> tuple[np.ndarray, ...]:

@@ -9,8 +9,10 @@ with a dictionary of common identifiers.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -26,6 +28,7 @@ KINDS = ("assign", "access", "hex", "novel")
 
 SENSITIVE = re.compile(r"passw|passphrase|pwd|secret|token|credential|api.?key|access.?key|private.?key|bearer|authoriz", re.I | re.A)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]+")
+CANDIDATE_SIGN = re.compile(r"[A-Za-z0-9+/_=-]")
 REACH = 80  # characters before a sensitive word in which a candidate may end, and after it in which one may start
 AROUND = 200  # characters of context on each side
 NOVEL = 0.75  # marginal bytes a character from which a string counts as incompressible
@@ -76,7 +79,7 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
     seen = 0
     for word in SENSITIVE.finditer(text):
         start = max(seen, word.start() - REACH)
-        while start > seen and CANDIDATE.match(text, start - 1):
+        while start > seen and CANDIDATE_SIGN.match(text, start - 1):
             start -= 1
         for m in CANDIDATE.finditer(text, start, max(start, word.start())):
             if not CANDIDATE.match(text, m.end()):  # else it is the name that the word is part of
@@ -92,8 +95,11 @@ def novel_spans(text: str, known: list[Span], identifiers: str = IDENTIFIERS) ->
 
     Only strings of 16 or more characters count."""
     found: list[Span] = []
+    starts, ends = zip(*sorted((s, e) for _, s, e in known)) if known else ((), ())
+    reached = list(accumulate(ends, max))  # the last end of each span and those that start before it
     for start, end in _candidates(text):
-        if end - start < 16 or any(start < e and s < end for _, s, e in known):
+        earlier = bisect_left(starts, end)
+        if end - start < 16 or earlier and reached[earlier - 1] > start:
             continue
         added = marginal_bytes(text[max(0, start - AROUND):start], text[start:end], text[end:end + AROUND], identifiers)
         if added >= NOVEL * (end - start):

@@ -1,6 +1,9 @@
 import random
 
-from tallyspark.llm.repeated_passages import remove_repeated_passages
+import pandas as pd
+import zstandard
+
+from tallyspark.llm.repeated_passages import LEVELS, Bucket, remove_repeated_passages
 
 from .rows import distinct_prose, documents, odd_rows, with_clashing_columns
 
@@ -48,3 +51,11 @@ def test_odd_rows_and_empty_tables(spark):
     rows = with_clashing_columns(documents(spark, odd_rows()))
     assert found(rows) == expected(odd_rows())
     assert found(rows.limit(0)) == []
+
+
+def test_single_windows_are_told_apart_by_two_hashes():
+    text = " ".join(distinct_prose(3, 200)).encode()
+    bucket = Bucket(pd.DataFrame({"doc_id": [1], "packed": [zstandard.compress(text)]}))
+    bucket._cut(bucket.low >= 0, LEVELS[-1])
+    names, contexts = bucket.names(len(LEVELS) - 1)
+    assert len(names) == len(text) - 49 and not (names == contexts).any()

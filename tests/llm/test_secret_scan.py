@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -49,3 +50,14 @@ def test_odd_rows_and_empty_tables(spark):
     found = dict(rows.groupBy("doc_id").agg(F.max(F.size(find_secrets(F.col("text"))))).collect())
     assert found[9] == 1 and found[1] == found[None] == 0
     assert rows.limit(0).select(find_secrets(F.col("text"))).count() == 0
+
+
+def test_very_long_texts_take_seconds():
+    """Made-up text without real credentials."""
+    pick = random.Random(5)
+    base64 = "".join(pick.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=5_000_000))
+    settings = "".join(f"password = made.up.value{i}\n" for i in range(170_000))
+    for text in (f"{base64} token", settings):
+        started = time.monotonic()
+        novel_spans(text, base_spans(text))
+        assert time.monotonic() - started < 60
