@@ -6,10 +6,12 @@ before they meet their accounts, so a busy account is a few hundred rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.money import money
+from tallyspark.functions.ranking import with_tiles
+from tallyspark.operators.customers import value_label
 from tallyspark.operators.rollups import credit_amount, debit_amount, distinct_accounts
 from tallyspark.operators.upserts import latest_deliveries
 
@@ -67,6 +69,48 @@ def loan_arrears(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     return rows.withColumn("arrears", F.col("instalment") * F.col("instalments_due") - F.col("amount_paid").cast("double"))
 
 
+def _quarter(day: str) -> Column:
+    """Calendar quarters numbered without gaps."""
+    return F.year(day) * 4 + F.quarter(day) - 1
+
+
+def quarterly_changes(txns: DataFrame) -> DataFrame:
+    """By how much each account's postings of a quarter changed its balance: (account_id, quarter, net)."""
+    zero = F.lit(0).cast("decimal(18,2)")
+    return latest_deliveries(txns).groupBy("account_id", _quarter("created_time").alias("quarter")).agg(
+        (F.coalesce(F.sum(credit_amount()), zero) - F.coalesce(F.sum(debit_amount()), zero)).alias("net"))
+
+
+def quarter_end_balances(customers: DataFrame, accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every customer's total balance at the end of each quarter that ``changes`` span, in a column named
+    like '2024-Q1'. Accounts count from the quarter in which they were opened."""
+    first, last = changes.agg(F.min("quarter"), F.max("quarter")).first()
+    ends = {} if first is None else {q: f"{q // 4}-Q{q % 4 + 1}" for q in range(first, last + 1)}
+    later = changes.groupBy("account_id").agg(
+        F.max("quarter").alias("latest"), *(F.sum(F.when(F.col("quarter") > q, F.col("net"))).alias(name) for q, name in ends.items()))
+    held = distinct_accounts(accounts).join(later, "account_id", "left").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("accounts"), *(F.sum(F.when(
+            _quarter("creation_date") <= q, F.col("balance") - F.coalesce(name, F.lit(0)))).alias(name) for q, name in ends.items()))
+    return customers.select("customer_id").distinct().join(held, "customer_id", "left").select(
+        "customer_id", *(money(F.coalesce(name, F.lit(0))).alias(name) for name in ends.values()))
+
+
+def segment_migration(balances: DataFrame) -> DataFrame:
+    """Number of customers by value segment at one quarter's end and at the next, from stored
+    ``quarter_end_balances``. The cut points of all quarters are searched for together."""
+    quarters = balances.columns[1:]
+    if len(quarters) < 2:
+        return balances.sparkSession.createDataFrame([], MIGRATION_SCHEMA)
+    ranked = with_tiles(balances, {q: f"{q} tile" for q in quarters}, "customer_id", 4)
+    moves = F.array(*(F.struct(F.lit(now).alias("quarter"), value_label(f"{before} tile").alias("from_segment"), value_label(
+        f"{now} tile").alias("to_segment")) for before, now in zip(quarters, quarters[1:])))
+    return ranked.select(F.explode(moves).alias("move")).groupBy("move.quarter", "move.from_segment", "move.to_segment").agg(
+        F.count(F.lit(1)).alias("num_customers"))
+
+
+MIGRATION_SCHEMA = "quarter string, from_segment string, to_segment string, num_customers bigint"
+
+
 # Reference SQL (DuckDB) over tables registered under their extract names.
 _CURRENT = """latest AS (SELECT DISTINCT * FROM account_txns QUALIFY rank() OVER (PARTITION BY transaction_id ORDER BY received_time DESC) = 1),
 owners AS (SELECT DISTINCT ON (account_id) * FROM bank_accounts)"""
@@ -82,3 +126,20 @@ later AS (SELECT d.day, o.account_type, sum(n.net) AS net FROM net n JOIN owners
 SELECT h.day, h.account_type, h.num_accounts, h.balance - coalesce(l.net, 0) AS total_balance
 FROM held h LEFT JOIN later l ON l.day = h.day AND l.account_type = h.account_type
 """
+
+_LABEL = "CASE {} WHEN 1 THEN 'Low Value' WHEN 2 THEN 'Medium-Low Value' WHEN 3 THEN 'Medium-High Value' ELSE 'High Value' END"
+SEGMENT_MIGRATION_SQL = f"""
+WITH {_CURRENT},
+quarters AS (SELECT CAST(unnest(generate_series(date_trunc('quarter', min(created_time)), max(created_time), INTERVAL 3 MONTH)) AS TIMESTAMP) AS start FROM latest),
+later AS (SELECT start, account_id, sum(CASE transaction_type WHEN 'Credit' THEN amount WHEN 'Debit' THEN -amount END) AS net
+  FROM quarters JOIN latest ON created_time >= start + INTERVAL 3 MONTH GROUP BY 1, 2),
+held AS (SELECT q.start, o.customer_id, sum(o.balance - coalesce(l.net, 0)) AS total
+  FROM quarters q JOIN owners o ON o.creation_date < q.start + INTERVAL 3 MONTH
+  LEFT JOIN later l ON l.start = q.start AND l.account_id = o.account_id GROUP BY 1, 2),
+ranked AS (SELECT q.start, c.customer_id, ntile(4) OVER (PARTITION BY q.start ORDER BY coalesce(h.total, 0), c.customer_id) AS tile
+  FROM quarters q CROSS JOIN (SELECT DISTINCT customer_id FROM customer_profiles) c
+  LEFT JOIN held h ON h.start = q.start AND h.customer_id = c.customer_id)
+SELECT year(b.start) || '-Q' || quarter(b.start) AS quarter, {_LABEL.format("a.tile")} AS from_segment, {_LABEL.format("b.tile")} AS to_segment,
+       count(*) AS num_customers
+FROM ranked a JOIN ranked b ON b.customer_id = a.customer_id AND b.start = a.start + INTERVAL 3 MONTH GROUP BY 1, 2, 3
+"""

@@ -2,8 +2,8 @@
 state and age-band reports, top customers and churn candidates.
 
 ``customer_360`` is the base of most of them. Callers that run several of these
-analyses should build it once and pass it in (and persist it), so the posting
-feed is scanned once.
+analyses should build it once, store it and pass it in, so the posting feed is
+scanned once: activity and value labels read the profiles several times to find quartiles.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def customer_activity(c360: DataFrame, accounts: DataFrame, txns: DataFrame) ->
     """
     ranked = with_tiles(
         c360.select("customer_id", "num_accounts", "lifetime_txn_count", "last_transaction_date"),
-        "lifetime_txn_count", "customer_id", 4, "freq_quartile")
+        {"lifetime_txn_count": "freq_quartile"}, "customer_id", 4)
     held = ranked.filter(F.col("num_accounts") > 0)
     status = account_status_counts(accounts)
     latest = F.broadcast(latest_posting_time(txns))
@@ -107,10 +107,13 @@ def customer_activity(c360: DataFrame, accounts: DataFrame, txns: DataFrame) ->
 
 def customer_value_segment(c360: DataFrame) -> DataFrame:
     """Balance quartile label for every profile; equal balances may get different labels."""
-    ranked = with_tiles(c360.select("customer_id", "total_balance"),
-                        "total_balance", "customer_id", 4, "_tile")
-    label = F.element_at(F.array(*[F.lit(v) for v in VALUE_LABELS]), F.col("_tile"))
-    return ranked.select("customer_id", "total_balance", label.alias("value_segment"))
+    ranked = with_tiles(c360.select("customer_id", "total_balance"), {"total_balance": "_tile"}, "customer_id", 4)
+    return ranked.select("customer_id", "total_balance", value_label("_tile").alias("value_segment"))
+
+
+def value_label(tile: str) -> F.Column:
+    """The value label of a balance quartile, 1 to 4."""
+    return F.element_at(F.array(*[F.lit(v) for v in VALUE_LABELS]), F.col(tile))
 
 
 def strategic_segments(c360: DataFrame, activity: DataFrame, value: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from tallyspark.operators import customers as C
 from tallyspark.operators import ledger as L
 from tallyspark.operators import postings as N
 from tallyspark.operators import transactions as T
+from tallyspark.session import stored
 from tallyspark.sources.tables import BankTables, read_ledger
 
 
@@ -28,6 +29,11 @@ def _c360(t: BankTables, as_of) -> DataFrame:
     return C.customer_360(t.customers, t.accounts, t.txns, as_of)
 
 
+def _stored_c360(t: BankTables, as_of) -> DataFrame:
+    """Profiles for reports with labels, which read them several times."""
+    return stored(_c360(t, as_of))
+
+
 # Customer analyses
 
 def run_customer_360(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -36,16 +42,16 @@ def run_customer_360(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 
 def run_customer_activity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, data_dir)
-    return C.customer_activity(_c360(t, as_of), t.accounts, t.txns)
+    return C.customer_activity(_stored_c360(t, as_of), t.accounts, t.txns)
 
 
 def run_customer_value_segment(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return C.customer_value_segment(_c360(_tables(spark, data_dir), as_of))
+    return C.customer_value_segment(_stored_c360(_tables(spark, data_dir), as_of))
 
 
 def run_strategic_segments(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, data_dir)
-    c360 = _c360(t, as_of)
+    c360 = _stored_c360(t, as_of)
     return C.strategic_segments(c360, C.customer_activity(c360, t.accounts, t.txns), C.customer_value_segment(c360))
 
 
@@ -60,13 +66,13 @@ def run_age_band_behavior(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 
 def run_top_customers(spark: SparkSession, data_dir: str, k: int = 20, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, data_dir)
-    c360 = _c360(t, as_of)
+    c360 = _stored_c360(t, as_of)
     return C.top_customers(c360, C.customer_activity(c360, t.accounts, t.txns), k)
 
 
 def run_churn_candidates(spark: SparkSession, data_dir: str, k: int = 50, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, data_dir)
-    c360 = _c360(t, as_of)
+    c360 = _stored_c360(t, as_of)
     return C.churn_candidates(c360, C.customer_activity(c360, t.accounts, t.txns), k)
 
 
@@ -181,6 +187,13 @@ def run_loan_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.loan_arrears(t.txns, t.accounts)
 
 
+def run_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who moved between value segments from each quarter's end to the next."""
+    t = _tables(spark, data_dir)
+    changes = stored(B.quarterly_changes(t.txns))
+    return B.segment_migration(stored(B.quarter_end_balances(t.customers, t.accounts, changes)))
+
+
 # Flat ledger
 
 def _ledger_job(report):

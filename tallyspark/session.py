@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -34,3 +35,11 @@ def checkpoint_path(spark: SparkSession, *parts: str) -> str:
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder of the session's table warehouse."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to a new folder of the shared checkpoint folder and read back: computed once, however
+    often they are read, and safe from lost executors."""
+    path = checkpoint_path(rows.sparkSession, "stored", uuid.uuid4().hex)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,6 +6,7 @@ import pytest
 
 from tallyspark.operators import accounts as A
 from tallyspark.operators import audits as Q
+from tallyspark.operators import balances as B
 from tallyspark.operators import customers as C
 from tallyspark.operators import ledger as L
 from tallyspark.operators import transactions as T
@@ -35,6 +36,7 @@ CASES = {
     "audit_domains": (R.run_audit_domains, Q.AUDIT_DOMAINS_SQL),
     "audit_code_consistency": (R.run_audit_code_consistency, Q.AUDIT_CODE_CONSISTENCY_SQL),
     "audit_transfer_links": (R.run_audit_transfer_links, Q.AUDIT_TRANSFER_LINKS_SQL),
+    "segment_migration": (R.run_segment_migration, B.SEGMENT_MIGRATION_SQL),
     "ledger_scope": (R.run_ledger_scope, L.LEDGER_SCOPE_SQL),
     "ledger_repeat_check": (R.run_ledger_repeat_check, L.LEDGER_REPEAT_CHECK_SQL),
     "ledger_overview": (R.run_ledger_overview, L.LEDGER_OVERVIEW_SQL),
