@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.functions.time import DEFAULT_AS_OF
 from tallyspark.operators import accounts as A
+from tallyspark.operators import churn as H
 from tallyspark.operators import customers as C
 from tallyspark.operators import ledger as L
 from tallyspark.operators import transactions as T
@@ -130,6 +131,19 @@ def run_segmentation_run(spark: SparkSession, data_dir: str, out_dir: str | None
         return store_segments(spark, store_profiles(spark, t, run, as_of), run)
 
 
+def run_churn_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         cutoff: str = "2024-10-01 00:00:00") -> DataFrame:
+    """Store a churn model in ``model`` and every customer's probability to stop posting in the three months
+    from ``cutoff`` on in ``predictions``; return the latter."""
+    t = BankTables.from_dir(spark, data_dir)
+    with new_snapshot(spark, posixpath.join(output_root(spark, data_dir, out_dir), "churn")) as run:
+        history = store(spark, H.posting_history(t.accounts, t.txns, cutoff), posixpath.join(run, "history"))
+        model = H.train_churn_model(history)
+        if model is not None:
+            model.save(posixpath.join(run, "model"))
+        return store(spark, H.churn_probabilities(history, model), posixpath.join(run, "predictions"))
+
+
 PUBLISHED_VIEWS = ("customer_360", "customer_activity", "customer_value_segment")
 
 

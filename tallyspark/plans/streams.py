@@ -61,3 +61,9 @@ def run_stream_current_txns(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_top_postings(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return _run(spark, data_dir, ACCOUNT_TXNS, f"top_postings-{k}", S.top_postings_stream,
                 S.top_postings_table, k=k)
+
+
+def run_stream_posting_bursts(spark: SparkSession, data_dir: str, gap_seconds: int = 600, k: int = 3) -> DataFrame:
+    """Alerts on accounts with ``k`` or more postings that follow each other within ``gap_seconds``."""
+    return _run(spark, data_dir, ACCOUNT_TXNS, f"posting_bursts-{gap_seconds}-{k}", S.posting_bursts_stream,
+                S.posting_bursts_table, gap_seconds=gap_seconds, k=k)

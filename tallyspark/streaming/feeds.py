@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyspark.functions.money import money
 from tallyspark.functions.time import month_text
 from tallyspark.operators.audits import null_required
+from tallyspark.operators.bursts import posting_bursts
 from tallyspark.operators.ledger import monthly_ratio_columns
 from tallyspark.operators.rollups import credit_amount, debit_amount
 from tallyspark.operators.upserts import TXN_COLUMNS, merge_latest
@@ -270,6 +271,31 @@ def top_postings_table(spark: SparkSession, home: str) -> DataFrame:
     return _latest_table(spark, home, TXN_SCHEMA).select(*TXN_COLUMNS).orderBy(*top_order())
 
 
+def posting_bursts_stream(spark: SparkSession, source: str, home: str, gap_seconds: int = 600, k: int = 3) -> StreamingQuery:
+    """Keep the alerts on bursts of postings current.
+
+    A late posting may join two bursts of any age, so three columns of every posting are kept, by
+    micro-batch, and each batch finds the bursts anew. A batch that runs again replaces its own rows."""
+    kept = posixpath.join(home, "postings")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.select(*BURST_COLUMNS).distinct().write.mode("overwrite").parquet(posixpath.join(kept, f"batch_id={batch_id}"))
+        postings = spark.read.schema(f"{BURST_SCHEMA}, batch_id bigint").parquet(kept).where(F.col("batch_id") <= batch_id)
+        alerts = posting_bursts(postings, gap_seconds, k)
+        alerts.write.mode("overwrite").parquet(keyed_table.version_path(posixpath.join(home, "table"), batch_id))
+
+    return (read_stream(spark, source).writeStream.foreachBatch(write)
+            .option("checkpointLocation", posixpath.join(home, "checkpoint"))
+            .trigger(availableNow=True).start())
+
+
+def posting_bursts_table(spark: SparkSession, home: str) -> DataFrame:
+    return _latest_table(spark, home, "account_id string, burst_start timestamp_ntz, burst_end timestamp_ntz, txn_count bigint")
+
+
+BURST_COLUMNS = ("account_id", "created_time", "transaction_id")
+BURST_SCHEMA = "account_id string, created_time timestamp_ntz, transaction_id string"
 TXN_SCHEMA = ("transaction_id string, account_id string, linked_transaction_id string, created_time timestamp_ntz, "
               "transaction_type string, transaction_code string, amount decimal(18,2), channel string, "
               "received_time timestamp_ntz")

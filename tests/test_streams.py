@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import ledger as L
 from tallyspark.operators import transactions as T
+from tallyspark.operators.bursts import POSTING_BURSTS_SQL
 from tallyspark.operators.upserts import TXN_UPSERT_LATEST_SQL
 from tallyspark.plans import streams as P
 from tallyspark.streaming import feeds as S
@@ -23,6 +24,7 @@ CASES = {
     "dedup_feed": (P.run_stream_dedup_feed, S.STREAM_DEDUP_FEED_SQL, False),
     "late_arrivals": (P.run_stream_late_arrivals, S.STREAM_LATE_ARRIVALS_SQL, False),
     "current_txns": (P.run_stream_current_txns, TXN_UPSERT_LATEST_SQL, False),
+    "posting_bursts": (P.run_stream_posting_bursts, POSTING_BURSTS_SQL, False),
     "top_postings": (P.run_stream_top_postings, S.STREAM_TOP_POSTINGS_SQL, True),
 }
 
@@ -40,7 +42,7 @@ def test_stream_on_dirty_rows(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize("name", ["monthly_trend", "account_last_activity", "current_txns", "top_postings",
-                                  "dedup_feed", "late_arrivals"])
+                                  "dedup_feed", "late_arrivals", "posting_bursts"])
 def test_stream_resumes_over_new_files(spark, sf0001, name):
     """The feed lands in two drops split by arrival time; the job runs after each, and a third run finds nothing new.
     The result equals the reference over everything that landed, so no row was lost or repeated."""
