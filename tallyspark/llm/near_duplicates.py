@@ -31,7 +31,8 @@ BANDS = 25
 ROWS = 5  # coordinates in a band
 SKETCH = 1000  # further coordinates, one byte each, of texts that the leaders leave apart
 MARGIN = 0.05  # four standard deviations of the similarity that two sketches estimate
-FEW = 2048  # pairs of two classes in a group that are all compared
+FEW = 100_000  # pairs of two classes in a group whose sketches are all compared, a tenth of a second's work
+HELD = 10_000  # texts in such a group, so that their sketches take 10 MB
 TIGHT = 64  # groups by sketch of each text that meets many others
 SPLITS = 16  # ways in which a larger group is split; similar texts stay together in 1.7 of them or more
 DEEPER = 10  # coordinates that texts of a split group have in common
@@ -289,7 +290,8 @@ def _connected(groups: DataFrame, links: DataFrame, bodies: DataFrame, threshold
         mixed = _different(classes.groupBy("bucket").agg(
             F.count(F.lit(1)).alias("classes"), F.sum("texts").alias("texts"), F.max("texts").alias("largest"),
             F.bit_xor("members").alias("members"), F.max("leader").alias("leader")).where("classes > 1"))
-        mixed = mixed.select("bucket", "leader", ((F.col("texts") - F.col("largest")) * F.col("texts") <= 2 * FEW).alias("few"))
+        mixed = mixed.select("bucket", "leader", (
+            ((F.col("texts") - F.col("largest")) * F.col("texts") <= 2 * FEW) & (F.col("texts") <= HELD)).alias("few"))
         groups = store(labelled.join(mixed, "bucket"))
         if groups.isEmpty():
             return labels
