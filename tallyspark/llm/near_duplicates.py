@@ -31,7 +31,7 @@ BANDS = 25
 ROWS = 5  # coordinates in a band
 SKETCH = 1000  # further coordinates, one byte each, of texts that the leaders leave apart
 MARGIN = 0.05  # four standard deviations of the similarity that two sketches estimate
-FEW = 100_000  # pairs of two classes in a group whose sketches are all compared, a tenth of a second's work
+FEW = 300_000  # pairs of two classes in a group whose sketches are all compared, a tenth of a second's work
 HELD = 10_000  # texts in such a group, so that their sketches take 10 MB
 TIGHT = 64  # groups by sketch of each text that meets many others
 SPLITS = 16  # ways in which a larger group is split; similar texts stay together in 1.7 of them or more
@@ -129,6 +129,11 @@ def _sketch(text: Column) -> Column:
     return draw(text)
 
 
+def _agreeing(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether the sketches in each row agree in so many coordinates that their texts may be similar."""
+    return (a == b).sum(1, dtype=np.uint16) >= SKETCH * (threshold - MARGIN)
+
+
 def _unpacked(sketches: Iterable[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, SKETCH)
 
@@ -161,19 +166,21 @@ def _tight_groups(drawn: Column) -> Column:
 
 
 def _alike_in_groups(threshold: float):
-    """Pairs of one group but of two classes whose sketches are alike. Rows come ordered by group."""
+    """Pairs of one group but of two classes whose sketches are alike. Rows come ordered by group, each with
+    all groups of its text: a pair that meets in several is given by the first of them only."""
     def pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [np.empty((0, 2), object)]
-        sketches, keys = _unpacked(rows["sketch"]), rows["key"].to_numpy()
+        found = []
+        sketches, keys, meets = _unpacked(rows["sketch"]), rows["key"].to_numpy(), [frozenset(b) for b in rows["buckets"]]
         labels, groups = pd.factorize(rows["label"])[0], rows["bucket"].to_numpy()
         edges = np.flatnonzero(np.append(True, groups[1:] != groups[:-1])).tolist() + [len(groups)]
         for start, end in zip(edges, edges[1:]):
             own = labels[start:end]
-            for i in np.flatnonzero(own != np.bincount(own).argmax()):  # the largest class is met by all others
-                near = (sketches[start:end] == sketches[start + i]).mean(1) >= threshold - MARGIN
-                others = keys[start:end][near & (own != own[i])]
-                found.append(np.column_stack((np.full(len(others), keys[start + i], object), others)))
-        return pd.DataFrame(np.concatenate(found), columns=["key", "leader"])
+            largest = own == np.bincount(own).argmax()  # this class is met by all others
+            for i in np.flatnonzero(~largest):
+                new = (own != own[i]) & (largest | (np.arange(end - start) > i))
+                near = start + np.flatnonzero(new & _agreeing(sketches[start:end], sketches[start + i], threshold))
+                found += [(keys[start + i], keys[j]) for j in near if min(meets[start + i] & meets[j]) == groups[start]]
+        return pd.DataFrame(found, columns=["key", "leader"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None  # the last group may go on in the next batch
@@ -191,7 +198,7 @@ def _alike_in_groups(threshold: float):
 def _alike(a: Column, b: Column, threshold: float) -> Column:
     @F.pandas_udf("boolean")
     def compare(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series((_unpacked(a) == _unpacked(b)).mean(1) >= threshold - MARGIN)
+        return pd.Series(_agreeing(_unpacked(a), _unpacked(b), threshold))
     return compare(a, b)
 
 
@@ -299,7 +306,8 @@ def _connected(groups: DataFrame, links: DataFrame, bodies: DataFrame, threshold
         if first:
             sketches = store(bodies.join(groups.select("key").distinct(), "key").select("key", _sketch(F.col("text")).alias("sketch")))
         few, many = groups.where("few"), groups.where("not few")
-        near = few.select("key", "bucket", "label").join(sketches, "key").repartition("bucket").sortWithinPartitions("bucket")
+        near = few.groupBy("key", "label").agg(F.collect_list("bucket").alias("buckets")).join(sketches, "key")
+        near = near.withColumn("bucket", F.explode("buckets")).repartition("bucket").sortWithinPartitions("bucket")
         pairs = near.mapInPandas(_alike_in_groups(threshold), "key binary, leader binary")
         if not first:
             led = many.where("key != leader").select("key", "leader").distinct().join(sketches, "key").join(

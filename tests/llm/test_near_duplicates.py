@@ -3,8 +3,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 
-from tallyspark.llm.near_duplicates import near_duplicate_classes, shingles, signature, similarity, without_near_duplicates
+from tallyspark.llm.near_duplicates import (
+    _alike_in_groups, near_duplicate_classes, shingles, signature, similarity, sketch, without_near_duplicates)
 
 from .rows import distinct_prose, documents, odd_rows, with_clashing_columns
 
@@ -73,6 +75,13 @@ def test_chains_of_versions_stay_together(spark):
     assert found == {i: i - i % 100 for i in found} and len(found) == len(rows)
 
 
+def test_texts_that_meet_in_many_groups_are_one_pair():
+    texts = {bytes([i]): sketch(edited(distinct_prose(3, 400), i, 2)) for i in range(4)}
+    rows = [(key, group, key, drawn, [1, 2, 3]) for group in (1, 2, 3) for key, drawn in texts.items()]
+    found = pd.concat(_alike_in_groups(0.8)([pd.DataFrame(rows, columns=["key", "bucket", "label", "sketch", "buckets"])]))
+    assert len(found) == 6 and len({frozenset(pair) for pair in found.itertuples(index=False)}) == 6
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = (shingles(" ".join(w)) for w in (distinct_prose(1, 500) + ["x"] * 80, distinct_prose(1, 500)[:350] + ["x"] * 40))
     size = 4000
