@@ -111,6 +111,15 @@ def test_csv_types_are_those_that_all_values_fit(spark, tmp_path):
     assert [kind for _, kind in read_csv_extract(spark, path).dtypes] == ["string", "bigint", "double", "date", "timestamp_ntz", "string", "double"]
 
 
+def test_larger_extracts_are_profiled_by_more_tasks(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("n,same\n" + "".join(f"{i},x\n" for i in range(2000)))
+    monkeypatch.setattr("tallyspark.sources.csv_files.PART", 1000, raising=False)
+    profile = profile_extracts(spark, {"a": os.fspath(tmp_path / "a.csv")})
+    assert sorted(map(tuple, profile.collect())) == [("a", "n", "bigint", 0, 2000), ("a", "same", "string", 0, 1)]
+    size = os.path.getsize(tmp_path / "a.csv")
+    assert f", {1 + size // 1000})" in profile._jdf.queryExecution().toString()
+
+
 def test_warehouse_tables_hold_all_rows_and_split_busy_accounts(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="warehouse-")
     for _ in range(2):
