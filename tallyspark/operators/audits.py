@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.operators.rollups import distinct_accounts
+from tallyspark.operators.rollups import count_rows, distinct_accounts
 
 # Declared value sets.
 ACCOUNT_TYPES = ("Savings", "Loan", "FixedDeposit")
@@ -89,18 +89,19 @@ def _orphan_rows(child: DataFrame, key: str, parent: DataFrame, parent_key: str)
     Child rows are first counted per key, so a hot key is one row when it reaches
     the anti join.
     """
-    per_key = child.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = child.filter(F.col(key).isNotNull()).groupBy(key).agg(count_rows(child).alias("_n"))
     parents = parent.select(F.col(parent_key).alias(key)).distinct()
     return per_key.join(parents, key, "left_anti").agg(F.sum("_n").alias("violations"))
 
 
 def audit_foreign_keys(customers: DataFrame, accounts: DataFrame, codes: DataFrame,
-                       txns: DataFrame) -> DataFrame:
-    """Non-null references to no parent: account -> customer, posting -> account, posting -> code."""
+                       txns: DataFrame, by_month: DataFrame | None = None) -> DataFrame:
+    """Non-null references to no parent: account -> customer, posting -> account, posting -> code.
+    Where ``txns`` are a rollup by account, codes are looked up in another one, ``by_month``."""
     checks = (
         ("bank_accounts", "foreign_key:customer_id", accounts, "customer_id", customers, "customer_id"),
         ("account_txns", "foreign_key:account_id", txns, "account_id", accounts, "account_id"),
-        ("account_txns", "foreign_key:transaction_code", txns, "transaction_code", codes, "transaction_code"),
+        ("account_txns", "foreign_key:transaction_code", txns if by_month is None else by_month, "transaction_code", codes, "transaction_code"),
     )
     frames = [
         _orphan_rows(child, key, parent, pkey).select(
@@ -111,39 +112,41 @@ def audit_foreign_keys(customers: DataFrame, accounts: DataFrame, codes: DataFra
     return _union(frames)
 
 
-def _outside(col: str, allowed) -> F.Column:
+def _outside(rows: DataFrame, col: str, allowed) -> F.Column:
     c = F.col(col)
-    return F.count(F.when(c.isNotNull() & ~c.isin(*allowed), True))
+    return count_rows(rows, c.isNotNull() & ~c.isin(*allowed))
 
 
 def audit_domains(accounts: DataFrame, codes: DataFrame, txns: DataFrame) -> DataFrame:
     """Values outside the declared sets, and loan fields set on accounts that are not loans."""
     not_loan = ~F.coalesce(F.col("account_type") == "Loan", F.lit(False))
     account_counts = accounts.agg(
-        _outside("account_type", ACCOUNT_TYPES).alias("domain:account_type"),
-        _outside("account_status", ACCOUNT_STATUSES).alias("domain:account_status"),
+        _outside(accounts, "account_type", ACCOUNT_TYPES).alias("domain:account_type"),
+        _outside(accounts, "account_status", ACCOUNT_STATUSES).alias("domain:account_status"),
         *[F.count(F.when(F.col(c).isNotNull() & not_loan, True)).alias(f"loan_only:{c}")
           for c in LOAN_ONLY_COLUMNS],
     )
     code_counts = codes.agg(
-        _outside("account_type", ACCOUNT_TYPES).alias("domain:account_type"),
-        _outside("transaction_type", DIRECTIONS).alias("domain:transaction_type"),
+        _outside(codes, "account_type", ACCOUNT_TYPES).alias("domain:account_type"),
+        _outside(codes, "transaction_type", DIRECTIONS).alias("domain:transaction_type"),
     )
     txn_counts = txns.agg(
-        _outside("transaction_type", DIRECTIONS).alias("domain:transaction_type"),
-        _outside("channel", CHANNELS).alias("domain:channel"),
+        _outside(txns, "transaction_type", DIRECTIONS).alias("domain:transaction_type"),
+        _outside(txns, "channel", CHANNELS).alias("domain:channel"),
     )
     return _union([_unpivot("bank_accounts", account_counts), _unpivot("txn_codes", code_counts),
                    _unpivot("account_txns", txn_counts)])
 
 
-def integrity_audit(customers: DataFrame, accounts: DataFrame, codes: DataFrame, txns: DataFrame) -> DataFrame:
-    """All key, not-null, foreign-key and domain audits as one frame."""
+def integrity_audit(customers: DataFrame, accounts: DataFrame, codes: DataFrame, txns: DataFrame,
+                    by_account: DataFrame | None = None, by_month: DataFrame | None = None) -> DataFrame:
+    """All key, not-null, foreign-key and domain audits as one frame. Where both rollups of the postings are
+    given, only keys and required columns are looked for in the postings themselves."""
     return _union([
         audit_primary_keys(customers, accounts, codes, txns),
         audit_not_null(customers, accounts, codes, txns),
-        audit_foreign_keys(customers, accounts, codes, txns),
-        audit_domains(accounts, codes, txns),
+        audit_foreign_keys(customers, accounts, codes, txns if by_account is None else by_account, by_month),
+        audit_domains(accounts, codes, txns if by_month is None else by_month),
     ])
 
 

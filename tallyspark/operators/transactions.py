@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from tallyspark.functions.money import exact_mean, money, ratio, round_half_up, share_pct
 from tallyspark.functions.time import month_text
 from tallyspark.functions.reference_sql import mean_sql, ratio_sql
-from tallyspark.operators.rollups import credit_amount, debit_amount, distinct_accounts
+from tallyspark.operators.rollups import count_rows, credit_amount, debit_amount, distinct_accounts
 
 
 def _monthly_flows(txns: DataFrame) -> DataFrame:
     return txns.groupBy(month_text("created_time").alias("month")).agg(
-        F.count(F.lit(1)).alias("txn_count"),
+        count_rows(txns).alias("txn_count"),
         F.sum("amount").alias("txn_value"),
         F.sum(credit_amount()).alias("_credit"),
         F.sum(debit_amount()).alias("_debit"),
@@ -97,7 +97,7 @@ def transaction_code_breakdown(txns: DataFrame, codes: DataFrame) -> DataFrame:
     share divides by every posting, matched or not.
     """
     per_code = txns.groupBy("transaction_code", "transaction_type").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_value"))
+        count_rows(txns).alias("_n"), F.sum("amount").alias("_value"))
     total = F.broadcast(per_code.agg(F.sum("_n").alias("_all")))
     labelled = per_code.join(codes.select("transaction_code", "label"), "transaction_code", "inner")
     grouped = labelled.groupBy("label", "transaction_type").agg(

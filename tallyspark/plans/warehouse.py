@@ -7,6 +7,7 @@ a failure, gives the same tables, and queries that run meanwhile finish on the e
 from __future__ import annotations
 
 import posixpath
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from tallyspark.operators.audits import PRIMARY_KEYS, REQUIRED_COLUMNS, integrit
 from tallyspark.operators.postings import curated_transactions
 from tallyspark.plans.jobs import output_root, store_split, stored_split
 from tallyspark.plans.packs import (
-    publish_customer_views, store, store_management_reports, store_profiles, store_segments)
+    publish_customer_views, store, store_management_reports, store_profiles, store_rollups, store_segments)
 from tallyspark.sources.csv_files import checked_csv_extract
 from tallyspark.sources.keyed_table import exists
 from tallyspark.sources.snapshots import new_snapshot
@@ -128,15 +129,17 @@ def run_build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None
 def run_nightly_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rebuild the warehouse with its customer tables, segments, reports and audit; return the audit's rows.
 
-    The extracts are read once, into the new tables; all else is computed from these, and profiles
-    are built once. Everything becomes current together."""
+    The extracts are read once, into the new tables; all else is computed from these. Postings are summed
+    up once for profiles, reports and most of the audit. Everything becomes current together."""
     with new_snapshot(spark, _warehouse_root(spark, data_dir, out_dir)) as run:
         stored = BankTables(*store_warehouse(spark, BankTables.from_dir(spark, data_dir), run).values())
-        audit = store(spark, integrity_audit(stored.customers, stored.accounts, stored.codes, stored.txns).coalesce(1),
-                      posixpath.join(run, "integrity_audit"))
-        profiles = store_profiles(spark, stored, run, as_of)
+        by_account, by_month = store_rollups(spark, stored.txns, run)
+        audit = integrity_audit(stored.customers, stored.accounts, stored.codes, stored.txns, by_account, by_month)
+        audit = store(spark, audit.coalesce(1), posixpath.join(run, "integrity_audit"))
+        profiles = store_profiles(spark, replace(stored, txns=by_account), run, as_of)
         store_segments(spark, profiles, run)
-        store_management_reports(spark, stored, profiles["customer_360"], profiles["customer_activity"], posixpath.join(run, "reports"))
+        store_management_reports(spark, stored, by_account, by_month, profiles["customer_360"], profiles["customer_activity"],
+                                 posixpath.join(run, "reports"))
     publish_customer_views(spark, run)
     return audit
 
