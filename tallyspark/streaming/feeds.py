stream_dedup_feed: let each task write a few days of arrivals

Symptom: The stream that drops repeated deliveries spent most of its time writing and reading back small files.
Evidence: Rows were dealt to tasks by a hash of id and time of arrival, so every task wrote a file for nearly every day. In Spark's event log of a run over 1.47 million postings, reading the result back took 2,423 of the 2,877 tasks. The feed itself is read once.
Fix: Deal a batch by ranges of arrival time and id before repeated deliveries are dropped. This takes the place of the earlier shuffle, and busy days still spread over several tasks. A later batch that is shuffled again to be compared with earlier ones is laid out as before.
Effect: at 1 GB of input CPU 1006 -> 608 s, shuffle 1.86 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 7.35 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 302 -> 319 MB; at 6 GB of input CPU 4727 -> 2150 s, shuffle 11.13 -> 9.77 GB, spill 0.00 -> 0.00 GB, read 34.49 -> 43.95 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 1064 -> 555 s, shuffle 1.83 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 6.69 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 336 -> 319 MB.

@@ -180,8 +180,9 @@ def dedup_feed_stream(spark: SparkSession, source: str, home: str) -> StreamingQ
     """Pass each (transaction_id, received_time) once, in whatever order deliveries land.
 
     What was passed on is stored by micro-batch and day of arrival. A new batch is compared
-    with earlier batches on the days that it contains only. A batch that runs again after
-    a failure replaces its own folder."""
+    with earlier batches on the days that it contains only. Tasks take ranges of arrival time, so that each
+    writes a few days and not a small file for every day. A batch that runs again after a failure
+    replaces its own folder."""
     table = posixpath.join(home, "table")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -190,7 +191,8 @@ def dedup_feed_stream(spark: SparkSession, source: str, home: str) -> StreamingQ
         passed = stored_deliveries(batch.sparkSession, home).where(
             (F.col("batch_id") < batch_id) & (F.col("arrival_day").isin(days) | F.col("arrival_day").isNull()))
         passed = passed.select(F.col("transaction_id").alias("_id"), F.col("received_time").alias("_time"))
-        new = batch.dropDuplicates(["transaction_id", "received_time"]).join(
+        distinct = batch.repartitionByRange("received_time", "transaction_id").dropDuplicates(["transaction_id", "received_time"])
+        new = distinct.join(
             passed, F.col("transaction_id").eqNullSafe(F.col("_id")) & F.col("received_time").eqNullSafe(F.col("_time")), "left_anti")
         new.write.mode("overwrite").partitionBy("arrival_day").parquet(posixpath.join(table, f"batch_id={batch_id}"))
         batch.unpersist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import posixpath
 import tempfile
 
@@ -13,6 +14,7 @@ from tallyspark.operators import transactions as T
 from tallyspark.operators.bursts import POSTING_BURSTS_SQL
 from tallyspark.operators.upserts import TXN_UPSERT_LATEST_SQL
 from tallyspark.plans import streams as P
+from tallyspark.sources.tables import table_path
 from tallyspark.streaming import feeds as S
 from tests.oracle import assert_same_rows
 
@@ -57,3 +59,22 @@ def test_stream_resumes_over_new_files(spark, sf0001, name):
     second.repartition(2).write.mode("append").parquet(drop)
     job(spark, landing).collect()
     assert_same_rows(job(spark, landing), landing, sql, ordered=ordered)
+
+
+def test_distinct_deliveries_are_written_in_few_files(spark, sf0001):
+    """A first batch that covers many days has about one file for each, however many tasks write it. Deliveries
+    without an id or a time of arrival pass once as well; these gaps and repeats are made up."""
+    feed = spark.read.parquet(table_path(sf0001, "account_txns")).distinct()
+    gaps = [feed.limit(1).withColumn(c, F.lit(None).cast(feed.schema[c].dataType)) for c in ("transaction_id", "received_time")]
+    rows = feed.union(gaps[0]).union(gaps[1]).localCheckpoint()
+    landing = tempfile.mkdtemp(prefix="few-files-")
+    rows.union(rows).repartition(8).write.parquet(table_path(landing, "account_txns"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = P.run_stream_dedup_feed(spark, landing)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found.exceptAll(rows).isEmpty() and found.count() == rows.count()
+    home = S.stream_home(spark, "dedup_feed", table_path(landing, "account_txns"))
+    days = len(glob.glob(f"{home}/table/batch_id=0/arrival_day=*"))
+    assert days > 100 and len(glob.glob(f"{home}/table/batch_id=0/*/*.parquet")) < days + 8
